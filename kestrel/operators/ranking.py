@@ -54,18 +54,20 @@ def ordinal(df: DataFrame, order: Sequence[str | Column], group: Sequence[str] =
     sorted_df = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id()))
-    chunks = sorted_df.groupBy("_pid", *gcols).agg(F.min("_mid").alias("_first"),
-                                                   F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(gcols)]
+    chunks = (sorted_df.select("_pid", "_mid", *renamed)
+              .groupBy("_pid", *[f"_g{i}" for i in range(len(gcols))])
+              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    earlier = Window.partitionBy(*[f"_g{i}" for i in range(len(gcols))]).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    chunks = bounded_broadcast(chunks.select("_pid", *gcols, "_first", "_offset"))
-    cond = sorted_df["_pid"] == chunks["_pid"]
-    for g in gcols:
-        cond = cond & sorted_df[g].eqNullSafe(chunks[g])
+    chunks = bounded_broadcast(chunks.drop("_rows").withColumnRenamed("_pid", "_cpid"))
+    cond = F.col("_pid") == F.col("_cpid")
+    for i, g in enumerate(gcols):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     joined = sorted_df.join(chunks, cond)
-    position = (joined["_offset"] + joined["_mid"] - joined["_first"] + 1)
-    return joined.select(*[sorted_df[c] for c in df.columns], position.alias(name))
+    position = F.col("_offset") + F.col("_mid") - F.col("_first") + 1
+    return joined.select(*df.columns, position.alias(name))
 
 
 def group_sizes(df: DataFrame, group: Sequence[str], name: str = "members") -> DataFrame:
