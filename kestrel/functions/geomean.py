@@ -11,7 +11,7 @@ gives NaN and an even number the positive root of the absolute product.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +30,8 @@ def geometric_mean(x: Column) -> Column:
             .otherwise(F.exp(log_sum / n)))
 
 
-def _geometric_mean_values(values):
-    v = values.dropna().to_numpy(dtype="float64")
+def _geometric_mean_values(values: np.ndarray) -> float | None:
+    v = values[~np.isnan(values)]
     if v.size == 0:
         return None
     if (v == 0).any():
@@ -47,11 +47,15 @@ def register_geometric_mean(spark: SparkSession, name: str = "gm") -> None:
     """Register the geometric mean as a SQL aggregate called ``name``.
 
     SQL text can only call a registered function, and PySpark registers
-    aggregates as grouped pandas UDFs, which receive each group whole.  DataFrame
+    aggregates as grouped Arrow UDFs, which receive each group whole.  DataFrame
     code should call :func:`geometric_mean`, which aggregates partially.
     """
-    @F.pandas_udf(T.DoubleType())
-    def gm(values: pd.Series) -> float:
-        return _geometric_mean_values(values)
+
+    @F.arrow_udf(T.DoubleType())
+    def gm(values: pa.Array) -> float:
+        # Nulls are skipped: they become NaN here and are dropped above.
+        arr = values.to_numpy(zero_copy_only=False).astype("float64")
+        valid = ~np.asarray(values.is_null())
+        return _geometric_mean_values(np.where(valid, arr, np.nan)[valid])
 
     spark.udf.register(name, gm)
