@@ -174,6 +174,29 @@ def run_inner_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tables(spark, base_dir).dated_headers("inner").select("ordernumber", "theyear")
 
 
+def field_check(lines: DataFrame, n_fields: int, types: dict[int, str]) -> DataFrame:
+    """``(line, valid)``: exactly ``n_fields`` fields, each listed field well-formed
+    for its type (``int``, ``float`` or ``double``; no spaces, finite values)."""
+    from kestrel.functions.numbers import parses_as
+
+    f = split_fields(F.col("line"), ",")
+    ok = F.size(f) == n_fields
+    for i, type_name in types.items():
+        ok = ok & parses_as(field(f, i), type_name)
+    return lines.select("line", F.coalesce(ok, F.lit(False)).alias("valid"))
+
+
+DETAIL_NUMBER_TYPES = {1: "int", 3: "int", 4: "double", 5: "double"}
+
+
+def run_validate_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check detail lines and write valid and rejected lines to separate folders."""
+    checked = field_check(read_table(spark, base_dir, "stock_details"), 6, DETAIL_NUMBER_TYPES)
+    out = run_folder(spark, "validated_details")
+    checked.write.mode("overwrite").partitionBy("valid").parquet(out)
+    return spark.read.parquet(out).select("line", F.col("valid").cast("boolean").alias("valid"))
+
+
 def run_geometric_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     details = parse_details(read_table(spark, base_dir, "stock_details")).valid
     return details.agg(geometric_mean(F.col("price")).alias("gm"))

@@ -77,3 +77,14 @@ PRICE_GEOMETRIC_MEAN_SQL = f"WITH {SALES_CTE} SELECT {GEOMEAN_CASE.format(x='pri
 
 YEARLY_AMOUNT_GEOMETRIC_MEAN_SQL = f"""WITH {SALES_CTE}
 SELECT theyear, {GEOMEAN_CASE.format(x='amount')} AS gm_amount FROM joined GROUP BY theyear"""
+
+VALIDATED_DETAIL_LINES_SQL = r"""
+WITH d AS (SELECT line, string_split(line, ',') AS f FROM stock_details)
+SELECT line,
+  coalesce(len(f) = 6
+   AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+   AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+   AND regexp_full_match(f[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(f[5] AS DOUBLE))
+   AND regexp_full_match(f[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(f[6] AS DOUBLE)),
+   false) AS valid
+FROM d"""
