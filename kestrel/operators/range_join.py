@@ -73,6 +73,26 @@ def range_lookup(points: DataFrame, point: str, ranges: DataFrame, start: str, e
                          F.coalesce(F.col("_label"), F.lit(default)).alias(label))
 
 
+def _overlap_suspects(ranges: DataFrame, start: str, end: str, bkt):
+    rid = (ranges.select(F.col(start).alias("s"), F.col(end).alias("e"))
+           .withColumn("rid", F.monotonically_increasing_id()))
+    touched = rid.withColumn("_bucket", F.explode(F.sequence(bkt(F.col("s")), bkt(F.col("e")))))
+    before = (Window.partitionBy("_bucket").orderBy("s", "e", "rid")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    suspects = (touched.withColumn("_prev_max", F.max("e").over(before))
+                .where((F.col("_bucket") == bkt(F.col("s"))) & (F.col("s") <= F.col("_prev_max")))
+                .select(F.col("rid").alias("b_rid"), F.col("s").alias("b_start"),
+                        F.col("e").alias("b_end"), F.col("_bucket").alias("b_bucket")))
+    return touched, suspects
+
+
+def _bucketer(bits: int, max_value: int | None):
+    def bkt(c: Column) -> Column:
+        b = bucket_of(c, bits)
+        return b if max_value is None else F.least(b, F.lit((max_value >> bits) + 1))
+    return bkt
+
+
 def find_overlaps(ranges: DataFrame, start: str = "start_num", end: str = "end_num",
                   bits: int = BUCKET_BITS, max_value: int | None = None) -> DataFrame:
     """Every unordered pair of ranges that share at least one value.
@@ -87,19 +107,8 @@ def find_overlaps(ranges: DataFrame, start: str = "start_num", end: str = "end_n
     overlaps are emitted.  Values above ``max_value`` share one final bucket, so
     unbounded ranges do not expand without limit.
     """
-    def bkt(c: Column) -> Column:
-        b = bucket_of(c, bits)
-        return b if max_value is None else F.least(b, F.lit((max_value >> bits) + 1))
-
-    rid = (ranges.select(F.col(start).alias("s"), F.col(end).alias("e"))
-           .withColumn("rid", F.monotonically_increasing_id()))
-    touched = rid.withColumn("_bucket", F.explode(F.sequence(bkt(F.col("s")), bkt(F.col("e")))))
-    before = (Window.partitionBy("_bucket").orderBy("s", "e", "rid")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    suspects = (touched.withColumn("_prev_max", F.max("e").over(before))
-                .where((F.col("_bucket") == bkt(F.col("s"))) & (F.col("s") <= F.col("_prev_max")))
-                .select(F.col("rid").alias("b_rid"), F.col("s").alias("b_start"),
-                        F.col("e").alias("b_end"), F.col("_bucket").alias("b_bucket")))
+    bkt = _bucketer(bits, max_value)
+    touched, suspects = _overlap_suspects(ranges, start, end, bkt)
     a = touched.select(F.col("rid").alias("a_rid"), F.col("s").alias("a_start"),
                        F.col("e").alias("a_end"), F.col("_bucket").alias("a_bucket"))
     pairs = suspects.join(
@@ -115,7 +124,13 @@ def find_overlaps(ranges: DataFrame, start: str = "start_num", end: str = "end_n
 
 def assert_no_overlaps(ranges: DataFrame, start: str = "start_num", end: str = "end_num",
                        max_value: int | None = None) -> None:
-    """Stop a lookup job when two ranges overlap (a point would get two labels)."""
+    """Stop a lookup job when two ranges overlap (a point would get two labels).
+
+    Only the per-bucket scan runs; the pairs are listed when a suspect exists.
+    """
+    _, suspects = _overlap_suspects(ranges, start, end, _bucketer(BUCKET_BITS, max_value))
+    if suspects.isEmpty():
+        return
     sample = find_overlaps(ranges, start, end, max_value=max_value).limit(5).collect()
     if sample:
         shown = ", ".join(f"[{r.a_start},{r.a_end}]~[{r.b_start},{r.b_end}]" for r in sample)
