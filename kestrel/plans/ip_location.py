@@ -63,21 +63,24 @@ def lookup_rules(lines: DataFrame) -> DataFrame:
     """Rules usable for address lookup: the well-formed ones, bounds clamped to IPv4.
 
     A rule whose range reaches past 255.255.255.255 is cut there, and one that
-    starts past it can hold no address; neither changes any lookup.
+    starts past it can hold no address; neither changes any lookup.  A rule
+    repeated with the same range and province is kept once: copies cannot
+    give an address two labels.
     """
     parsed = _rule_fields(lines).where(F.col("_ok") & (F.col("_start") <= F.lit(MAX_IPV4)))
     return parsed.select(F.col("_start").cast("bigint").alias("start_num"),
                          F.least(F.col("_end"), F.lit(MAX_IPV4)).cast("bigint").alias("end_num"),
-                         "province")
+                         "province").dropDuplicates()
 
 
 def rule_overlaps(lines: DataFrame) -> DataFrame:
-    """Every pair of well-formed rules whose inclusive ranges share an address.
+    """Every pair of distinct well-formed rule lines whose inclusive ranges share an address.
 
-    Bounds above 2^32 are bucketed together, so the bucket expansion stays
-    bounded even for malformed wide ranges.
+    A line repeated verbatim is one rule.  Bounds above 2^32 are bucketed
+    together, so the bucket expansion stays bounded even for malformed wide
+    ranges.
     """
-    parsed = _rule_fields(lines).where("_ok")
+    parsed = _rule_fields(lines.dropDuplicates(["line"])).where("_ok")
     ranges = parsed.select(F.col("_start").try_cast("bigint").alias("start_num"),
                            F.col("_end").try_cast("bigint").alias("end_num"))
     ranges = ranges.where(F.col("start_num").isNotNull() & F.col("end_num").isNotNull())

@@ -5,13 +5,14 @@ Lists are 1-based in DuckDB, so ``f[3]`` is zero-based field 2.
 
 VALID_RULES_CTE = r"""
 rule_fields AS (SELECT line, string_split(line, '|') AS f FROM ip_rules),
-rules AS (
+rule_lines AS (
   SELECT TRY_CAST(f[3] AS HUGEINT) AS start_num, TRY_CAST(f[4] AS HUGEINT) AS end_num,
          f[7] AS province, line
   FROM rule_fields
   WHERE len(f) >= 7 AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
     AND TRY_CAST(f[3] AS HUGEINT) <= TRY_CAST(f[4] AS HUGEINT)
-)"""
+),
+rules AS (SELECT DISTINCT start_num, end_num, province FROM rule_lines)"""
 
 ACCESS_ADDRESSES_CTE = r"""
 access_fields AS (SELECT string_split(line, '|') AS f FROM access_lines),
@@ -31,12 +32,13 @@ access AS (
 PARSED_IP_RULES_SQL = f"""
 WITH {VALID_RULES_CTE}
 SELECT CAST(start_num AS BIGINT) AS start_num, CAST(end_num AS BIGINT) AS end_num, province
-FROM rules WHERE end_num < 4294967296
+FROM rule_lines WHERE end_num < 4294967296
 """
 
 RULE_OVERLAP_PAIRS_SQL = f"""
 WITH {VALID_RULES_CTE},
-numbered AS (SELECT row_number() OVER () AS rid, start_num, end_num FROM rules)
+numbered AS (SELECT row_number() OVER () AS rid, start_num, end_num
+             FROM (SELECT DISTINCT line, start_num, end_num FROM rule_lines))
 SELECT CAST(a.start_num AS BIGINT) AS a_start, CAST(a.end_num AS BIGINT) AS a_end,
        CAST(b.start_num AS BIGINT) AS b_start, CAST(b.end_num AS BIGINT) AS b_end
 FROM numbered a JOIN numbered b
