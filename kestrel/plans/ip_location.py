@@ -96,16 +96,19 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     others and ``event_time`` carries field 0 when it is a valid UTC time
     ``yyyyMMddHHmmssSSS``.
     """
-    f = split_fields(F.col("line"), r"\|")
-    kept = F.size(f) >= 2
-    ip = F.when(kept, field(f, 1))
-    t = field(f, 0)
+    # Staged projections: each split is computed once and referenced by name,
+    # instead of being repeated inside every derived expression.
+    f = lines.select(split_fields(F.col("line"), r"\|").alias("_f"))
+    kept = F.size("_f") >= 2
+    fields = f.select(F.when(kept, F.get("_f", 1)).alias("ip"), kept.alias("kept"),
+                      F.get("_f", 0).alias("_t"))
+    t = F.col("_t")
     # The pattern needs a separator before the milliseconds to parse them.
     stamped = F.concat(F.substr(t, F.lit(1), F.lit(14)), F.lit("."), F.substr(t, F.lit(15), F.lit(3)))
     event_time = F.when(t.rlike(r"^[0-9]{17}$"),
                         F.try_to_timestamp(stamped, F.lit("yyyyMMddHHmmss.SSS")))
-    return lines.select(ip.alias("ip"), ipv4_to_number(ip).alias("ip_num"),
-                        kept.alias("kept"), event_time.alias("event_time"))
+    return fields.select("ip", ipv4_to_number(F.col("ip")).alias("ip_num"), "kept",
+                         event_time.alias("event_time"))
 
 
 def checked_rules(rule_lines: DataFrame) -> DataFrame:
