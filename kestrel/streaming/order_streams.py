@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.operators.sizing import bounded_broadcast
+from kestrel.operators.sizing import require_rows_at_most
 from kestrel.plans.ip_location import checked_rules
 from kestrel.plans.orders import MESSAGE_KEY, TOTAL_KEY, located_orders, valid_orders
 from kestrel.session import run_folder
@@ -28,20 +28,37 @@ ORDER_LATENESS = "15 minutes"  # covers the promised ten minutes of disorder per
 RELAY_PREFIX = ">>>>:"
 
 
+MAX_PARTITIONS_PER_BATCH = 100_000
+
+
+def _seen_filter(fresh: DataFrame):
+    """A scan predicate covering the offset range of each topic partition in a batch.
+
+    The ranges are one row per topic partition, a count bounded by the topic's
+    layout (checked before collecting); as literals they reach the parquet scan,
+    which skips ledger files whose offset statistics lie outside every range.
+    """
+    ranges = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
+                                                     F.max("offset").alias("hi"))
+    require_rows_at_most(ranges, MAX_PARTITIONS_PER_BATCH, "topic partitions in one batch")
+    cond = F.lit(False)
+    for r in ranges.collect():
+        cond = cond | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                       & F.col("offset").between(r["lo"], r["hi"]))
+    return cond
+
+
 def land_new(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """Rows of ``batch`` whose message key the ledger has not seen, recorded in it."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(MESSAGE_KEY)
     target = f"{ledger}/batch_id={batch_id}"
     if exists(spark, ledger):
-        earlier = spark.read.parquet(ledger).where(F.col("batch_id") != batch_id)
-        ranges = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
-                                                         F.max("offset").alias("_hi"))
-        seen = (earlier.join(bounded_broadcast(ranges), ["topic", "partition"])
-                .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+        seen = (spark.read.parquet(ledger)
+                .where((F.col("batch_id") != batch_id) & _seen_filter(fresh))
                 .select(*MESSAGE_KEY))
         fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
-    fresh.write.mode("overwrite").parquet(target)
+    fresh.sortWithinPartitions("topic", "partition", "offset").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
