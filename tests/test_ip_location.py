@@ -90,3 +90,24 @@ def test_approx_distinct_within_five_percent(spark, mid_dir):
     assert est.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(est[k] - v) <= 0.05 * v
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("run", [ipl.run_hits_by_province, ipl.run_hits_by_province_join,
+                                 ipl.run_access_located, ipl.run_hourly_hits_by_province])
+def test_range_joins_never_plan_a_nested_loop(spark, small_dir, run):
+    plan = _plan(run(spark, small_dir))
+    assert "NestedLoopJoin" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_top_n_limits_before_the_shuffle(spark, small_dir):
+    from kestrel.plans.visits import run_top_k_for_subjects
+    df = run_top_k_for_subjects(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
