@@ -16,8 +16,11 @@ def ipv4_to_number(ip: Column) -> Column:
     digits, each at most 255; leading zeros are allowed.  Anything else
     (padding, too few parts, IPv6, empty) gives null.
     """
-    parts = F.split(ip, r"\.", -1)
-    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
+    pieces = [F.substring_index(ip, ".", 1),
+              F.substring_index(F.substring_index(ip, ".", 2), ".", -1),
+              F.substring_index(F.substring_index(ip, ".", 3), ".", -1),
+              F.substring_index(ip, ".", -1)]
+    octets = [p.try_cast("bigint") for p in pieces]
     in_range = octets[0] <= 255
     for o in octets[1:]:
         in_range = in_range & (o <= 255)

@@ -96,12 +96,13 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     others and ``event_time`` carries field 0 when it is a valid UTC time
     ``yyyyMMddHHmmssSSS``.
     """
-    # Staged projections: each split is computed once and referenced by name,
-    # instead of being repeated inside every derived expression.
-    f = lines.select(split_fields(F.col("line"), r"\|").alias("_f"))
-    kept = F.size("_f") >= 2
-    fields = f.select(F.when(kept, F.get("_f", 1)).alias("ip"), kept.alias("kept"),
-                      F.get("_f", 0).alias("_t"))
+    # substring_index cuts fields without building an array or running a
+    # regular expression, which matters on the largest table.
+    line = F.col("line")
+    kept = F.instr(line, "|") > 0
+    fields = lines.select(
+        F.when(kept, F.substring_index(F.substring_index(line, "|", 2), "|", -1)).alias("ip"),
+        kept.alias("kept"), F.substring_index(line, "|", 1).alias("_t"))
     t = F.col("_t")
     # The pattern needs a separator before the milliseconds to parse them.
     stamped = F.concat(F.substr(t, F.lit(1), F.lit(14)), F.lit("."), F.substr(t, F.lit(15), F.lit(3)))
@@ -145,7 +146,8 @@ def hits_by_province_join(access_lines: DataFrame, rule_lines: DataFrame) -> Dat
     """Hits per province through an inner range join: misses drop out and a hit
     counts once for each rule containing it."""
     rules = lookup_rules(rule_lines)
-    points = parse_access_log(access_lines).where(F.col("ip_num").isNotNull()).select("ip_num")
+    # No null filter: a null address has no bucket, so the inner join drops it.
+    points = parse_access_log(access_lines).select("ip_num")
     joined = range_join(points, "ip_num", rules, "start_num", "end_num", "inner",
                         max_value=MAX_IPV4)
     return joined.groupBy("province").agg(F.count(F.lit(1)).alias("counts"))
