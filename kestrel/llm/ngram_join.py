@@ -32,6 +32,8 @@ from kestrel.sources.files import read_table
 
 #: Shingles are counted in this many cells (a power of two), whatever the size of the corpus.
 COUNT_BITS = 18
+#: Documents whose sets are wanted are marked in 64 << WANTED_BITS cells: 2 MB for a corpus of any size.
+WANTED_BITS = 18
 #: A candidate found through an inverted list costs as much as this many shuffled keys:
 #: both sets must be fetched and intersected.
 CANDIDATE_COST = 100
@@ -72,21 +74,42 @@ def _ids_and_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array
         yield batch.column(0), shingle_sets(batch.column(1), hasher)
 
 
+def _bins(s: np.ndarray) -> bytes:
+    """How many of a set's shingles fall into each of about n / 3 equal ranges of hashes."""
+    width = max(1, len(s).bit_length() - 2)
+    counts = np.bincount((s >> np.uint64(64 - width)).astype(np.int64), minlength=1 << width)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An upper bound of two sets' overlap: the sum over ranges of the smaller count."""
+    for batch in batches:
+        most = []
+        for one, two in zip(batch.column("bins_a"), batch.column("bins_b"), strict=True):
+            x, y = sorted((np.frombuffer(v.as_py(), np.uint8).astype(np.int64) for v in (one, two)), key=len)
+            full = max(x.max(), y.max()) == 255  # a full counter says nothing
+            most.append(1 << 40 if full else int(np.minimum(x, y.reshape(len(x), -1).sum(axis=1)).sum()))
+        ids_and_sizes = [batch.column(c) for c in ("a", "b", "n_a", "n_b")]
+        yield pa.RecordBatch.from_arrays([*ids_and_sizes, pa.array(most, pa.int64())], names=["a", "b", "n_a", "n_b", "most"])
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per text (id, set size, 128-bit set key) and, at the end, the task's cell counts."""
-    names = ["doc_id", "n", "key_a", "key_b", "cell", "seen"]
+    names = ["doc_id", "n", "key_a", "key_b", "cell", "seen", "bins"]
     cells = np.zeros(1 << COUNT_BITS, dtype=np.int64)
     for ids, sets in _ids_and_texts(batches):
-        rows = np.zeros((3, len(ids)), dtype=np.int64)
+        rows, bins = np.zeros((3, len(ids)), dtype=np.int64), []
         for i, s in enumerate(sets):
             rows[:, i] = (len(s), np.add.reduce(mix(s + np.uint64(1))).astype(np.int64),
                           np.bitwise_xor.reduce(mix(s ^ np.uint64(0x5DEECE66D))).astype(np.int64))
             np.add.at(cells, s >> np.uint64(64 - COUNT_BITS), 1)
+            bins.append(_bins(s))
         none = pa.nulls(len(ids), pa.int64())
-        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, rows), none, none], names=names)
+        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, rows), none, none, pa.array(bins, pa.binary())], names=names)
     used = np.flatnonzero(cells)
     none = pa.nulls(len(used), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used), pa.array(cells[used])], names=names)
+    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(used), pa.array(cells[used]),
+                                      pa.nulls(len(used), pa.binary())], names=names)
 
 
 def _keys(levels: np.ndarray, percent: int):
@@ -119,22 +142,64 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *rows])))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, sets in _ids_and_texts(batches):
-        yield pa.RecordBatch.from_arrays([ids, _lists([s.view(np.int64) for s in sets])], names=["doc_id", "shingles"])
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (key, doc_id, n) in order: every member of a list but its first, with that first one as hub."""
+    names = ["key", "doc_id", "n", "hub", "hub_n"]
+    last = np.empty((3, 0), dtype=np.int64)  # the current list's key, hub and hub size
+    for batch in batches:
+        rows = np.concatenate([last, np.array([batch.column(c).to_numpy() for c in names[:3]])], axis=1)
+        first = np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])
+        start = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        found = np.concatenate([rows, rows[1:, start]])[:, ~first]
+        last = rows[:, start[-1:]]
+        if len(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=names)
+
+
+def _sets(wanted: np.ndarray):
+    """The shingle sets of texts whose id's cell is marked in ``wanted``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = (wanted[:, None] >> np.arange(64) & 1).astype(bool).ravel()
+        chosen = (b.filter(pa.array(marked[b.column(0).to_numpy() % len(marked)])) for b in batches)
+        for ids, sets in _ids_and_texts(chosen):
+            yield pa.RecordBatch.from_arrays([ids, _lists([s.view(np.int64) for s in sets])], names=["doc_id", "shingles"])
+
+    return run
 
 
 def _similar_size(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, shared, united): the exact sizes of each pair's intersection and union."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(one, "a").join(two, "b")
-            .select("a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb") - shared).alias("united")))
+def _bounded(pairs: DataFrame, bins: DataFrame) -> DataFrame:
+    """(a, b, n_a, n_b, most): each pair with its set sizes and the most shingles that it can share."""
+    for end in ("a", "b"):
+        pairs = pairs.join(bins.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bins").alias(f"bins_{end}")), end)
+    return pairs.mapInArrow(_most_shared, "a long, b long, n_a long, n_b long, most long")
+
+
+def _reaches(shared: str, united: str, percent: int) -> Column:
+    return F.expr(f"100 * ({shared}) >= {percent} * ({united})")
+
+
+def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(a, b, shared, united): the exact sizes of each pair's intersection and union.
+
+    Only texts named in a pair are turned into sets: a bitmap of fixed size tells
+    nearly all others apart before anything is shuffled, and the join drops the rest.
+    """
+    ends = stored(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")), "pair-ends")
+    cell = F.pmod("doc_id", F.lit(64 << WANTED_BITS))
+    words = (ends.groupBy(F.shiftrightunsigned(cell, 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(doc_id, 64) as int))")).alias("bits"))
+             .toPandas())  # at most 2 ** WANTED_BITS rows
+    wanted = np.zeros(1 << WANTED_BITS, dtype=np.int64)
+    wanted[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    sets = texts.where("doc_id IS NOT NULL").mapInArrow(_sets(wanted), "doc_id long, shingles array<long>")
+    of = lambda end: F.first(F.when(F.col("doc_id") == F.col(end), F.col("shingles")), ignorenulls=True)
+    both = ends.join(sets, "doc_id").groupBy("a", "b").agg(of("a").alias("sa"), of("b").alias("sb"))
+    both = both.select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("shared"), (F.size("sa") + F.size("sb")).alias("total"))
+    return both.select("a", "b", "shared", (F.col("total") - F.col("shared")).alias("united"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,13 +213,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    profile = stored(texts.mapInArrow(_profile, "doc_id long, n long, key_a long, key_b long, cell long, seen long"),
+    profile = stored(texts.mapInArrow(_profile, "doc_id long, n long, key_a long, key_b long, cell long, seen long, bins binary"),
                      "shingle-profile")
     counts = (profile.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("seen").alias("seen"))
               .toPandas())  # at most 2 ** COUNT_BITS rows
     levels = np.zeros(1 << COUNT_BITS, dtype=np.uint8)
     levels[counts["cell"].to_numpy(np.int64)] = 4 * np.log2(np.maximum(counts["seen"].to_numpy(np.float64), 1))
-    profile = profile.where("cell IS NULL").drop("cell", "seen")
+    bins = profile.where("doc_id IS NOT NULL").select("doc_id", "n", "bins")
+    profile = profile.where("cell IS NULL").drop("cell", "seen", "bins")
 
     # Texts with one and the same set are represented by their smallest id.
     same = ["key_a", "key_b", "n"]
@@ -163,29 +229,31 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                       .where("copies > 1").drop("copies"), "equal-sets")
     copies = stored(profile.join(repeated, same).where("doc_id > first_id").select("doc_id"), "set-copies")
 
-    postings = stored(texts.where("doc_id IS NOT NULL")
-                      .mapInArrow(_keys(levels, percent), "doc_id long, n long, keys array<long>")
-                      .join(copies, "doc_id", "left_anti")
-                      .select(F.explode("keys").alias("key"), "doc_id", F.col("n").cast("int").alias("n")), "shingle-postings")
-    lists = stored(postings.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members"))
-                   .where("members > 1").drop("members"), "shingle-lists")
-    hub_sizes = profile.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"))
-    members = stored(postings.join(lists, "key").where("doc_id > hub").join(hub_sizes, "hub"), "list-members")
+    postings = (texts.where("doc_id IS NOT NULL")
+                .mapInArrow(_keys(levels, percent), "doc_id long, n long, keys array<long>")
+                .join(copies, "doc_id", "left_anti")
+                .select(F.explode("keys").alias("key"), "doc_id", "n"))
+    members = stored(postings.repartition("key").sortWithinPartitions("key", "doc_id")
+                     .mapInArrow(_list_members, "key long, doc_id long, n long, hub long, hub_n long"), "list-members")
 
     pairs = members.where(_similar_size(F.col("n"), F.col("hub_n"), percent)) \
         .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    involved = members.select("doc_id").union(members.select("hub")).distinct()
-    involved = stored(involved, "listed-documents")
-    sets = stored(texts.join(involved, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, shingles array<long>"), "listed-sets")
-    compared = stored(_compare(pairs, sets), "hub-pairs")
-    linked = F.col("shared") * 100 >= F.col("united") * percent
+    bounds = stored(_bounded(pairs, bins), "hub-pair-bounds")
+    possible = _reaches("most", "n_a + n_b - most", percent)
+    linked = _reaches("shared", "united", percent)
+    compared = stored(_compare(texts, bounds.where(possible)), "hub-pairs")
     links = compared.where(linked).select("a", "b")
     classes = connected_components(links, "a", "b")
 
-    rest = _unsettled_pairs(members, compared, classes, percent)
-    more = _compare(rest, sets).where(linked).select("a", "b")
-    classes = connected_components(links.union(stored(more, "further-links")), "a", "b")
+    # First the likeliest pair of any two classes, which joins most of them; then every pair still between classes.
+    rest = _unsettled_pairs(members, bounds, compared, classes, percent)
+    rest = stored(_bounded(rest, bins).where(possible).select("a", "b", "most"), "unsettled-pairs")
+    likeliest = (_between_classes(rest, classes).groupBy("class_a", "class_b")
+                 .agg(F.max_by(F.struct("a", "b"), "most").alias("pair")).select("pair.a", "pair.b"))
+    links = links.union(stored(_compare(texts, likeliest).where(linked).select("a", "b"), "likeliest-links"))
+    last = _between_classes(rest, connected_components(links, "a", "b"))
+    links = links.union(stored(_compare(texts, last).where(linked).select("a", "b"), "last-links"))
+    classes = connected_components(links, "a", "b")
 
     rooted = profile.join(repeated, same, "left").withColumn("id", F.coalesce("first_id", "doc_id"))
     return (rooted.join(classes, "id", "left")
@@ -193,22 +261,32 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
 
-def _unsettled_pairs(members: DataFrame, compared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different classes, with the smaller class as class_a."""
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("id").alias(end), F.col("component_id").alias(f"c_{end}")), end, "left")
+    c_a, c_b = F.coalesce("c_a", "a"), F.coalesce("c_b", "b")
+    return pairs.where(c_a != c_b).select("a", "b", "most", F.least(c_a, c_b).alias("class_a"), F.greatest(c_a, c_b).alias("class_b"))
+
+
+def _unsettled_pairs(members: DataFrame, bounds: DataFrame, compared: DataFrame, classes: DataFrame,
+                     percent: int) -> DataFrame:
     """Pairs (a, b) of one list, still in different classes, that may yet be similar.
 
     Each member's distance from the list's hub is known exactly (low = high) or
-    bounded by the sizes alone (high = 1).  The Jaccard distance obeys the
-    triangle inequality: members whose distances from the hub differ by more
-    than the largest linking distance can't link.
+    has a lower bound (high = 1).  The Jaccard distance obeys the triangle
+    inequality: members whose distances from the hub differ by more than the
+    largest linking distance can't link.
     """
     far = 1 - percent / 100
-    exact = 1 - F.col("shared") / F.col("united")
+    measured = (bounds.join(compared, ["a", "b"], "left")
+                .select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), (1 - F.col("shared") / F.col("united")).alias("exact"),
+                        (1 - F.col("most") / (F.col("n_a") + F.col("n_b") - F.col("most"))).alias("bound")))
     by_size = 1 - F.least("n", "hub_n") / F.greatest("n", "hub_n")
-    measured = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), exact.alias("exact"))
     placed = (members.join(measured, ["doc_id", "hub"], "left")
               .join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .select("key", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("class"),
-                      F.coalesce("exact", by_size).alias("low"), F.coalesce("exact", F.lit(1.0)).alias("high")))
+                      F.coalesce("exact", "bound", by_size).alias("low"), F.coalesce("exact", F.lit(1.0)).alias("high")))
     placed = stored(placed, "placed-members")
     outside = placed.where(F.col("low") > far).select("key", *[F.col(c).alias(f"{c}_2") for c in placed.columns[1:]])
     slack = far + 1e-9
