@@ -2,7 +2,7 @@
 
 Sub-packages:
 
-* ``sources`` / ``sinks`` - readers and writers (text lines, parquet tables, JDBC,
+* ``sources`` - readers and writers (text lines, parquet tables, JDBC,
   JSON documents, message topics, file-backed streams).
 * ``functions`` - column expressions (address parsing, tokenizing, URL parsing,
   number validation, text cleaning, the geometric-mean aggregate).

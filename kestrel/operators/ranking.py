@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.operators.sizing import bounded_broadcast
+from kestrel.operators.stored import stored
 
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -41,19 +42,17 @@ def ordinal(df: DataFrame, order: Sequence[str | Column], group: Sequence[str] =
 
     ``order`` must be total within a group.  The plan: a global range sort on
     (group, order) spreads even a single hot group over many tasks; each row
-    gets a consecutive id inside its task; a small table of (task, group) chunk
-    sizes - at most tasks + groups rows - yields each chunk's offset, which is
-    added back with a join.  Nothing is collected to the driver and no task
-    sees a whole group.
+    gets a consecutive id inside its task.  These rows are stored once, because
+    a second range sort would sample anew and cut elsewhere.  A small table of
+    (task, group) chunk sizes - at most tasks + groups rows - then yields each
+    chunk's offset, which is added back with a join.  Nothing is collected to
+    the driver and no task sees a whole group.
     """
     gcols = list(group)
     keys = [F.col(g).asc_nulls_first() for g in gcols] + _as_cols(order)
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange, so both consumers below see the same partitions and ids.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+    sorted_df = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                       .withColumn("_pid", F.spark_partition_id())
+                       .withColumn("_mid", F.monotonically_increasing_id()), "sorted-rows")
     renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(gcols)]
     chunks = (sorted_df.select("_pid", "_mid", *renamed)
               .groupBy("_pid", *[f"_g{i}" for i in range(len(gcols))])
@@ -61,7 +60,7 @@ def ordinal(df: DataFrame, order: Sequence[str | Column], group: Sequence[str] =
     earlier = Window.partitionBy(*[f"_g{i}" for i in range(len(gcols))]).orderBy("_pid") \
         .rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    chunks = bounded_broadcast(chunks.drop("_rows").withColumnRenamed("_pid", "_cpid"))
+    chunks = chunks.drop("_rows").withColumnRenamed("_pid", "_cpid")
     cond = F.col("_pid") == F.col("_cpid")
     for i, g in enumerate(gcols):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))

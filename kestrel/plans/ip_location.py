@@ -21,6 +21,7 @@ from kestrel.functions.network import MAX_IPV4, ipv4_to_number
 from kestrel.functions.numbers import DIGITS
 from kestrel.operators.range_join import assert_no_overlaps, find_overlaps, range_join, range_lookup
 from kestrel.operators.sizing import require_rows_at_most
+from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.session import UNKNOWN_PROVINCE, run_folder
 from kestrel.sources.files import read_table
@@ -63,14 +64,13 @@ def lookup_rules(lines: DataFrame) -> DataFrame:
     """Rules usable for address lookup: the well-formed ones, bounds clamped to IPv4.
 
     A rule whose range reaches past 255.255.255.255 is cut there, and one that
-    starts past it can hold no address; neither changes any lookup.  A rule
-    repeated with the same range and province is kept once: copies cannot
-    give an address two labels.
+    starts past it can hold no address; neither changes any lookup.  A line
+    repeated verbatim is one rule; different lines are different rules.
     """
-    parsed = _rule_fields(lines).where(F.col("_ok") & (F.col("_start") <= F.lit(MAX_IPV4)))
+    parsed = _rule_fields(lines.dropDuplicates(["line"])).where(F.col("_ok") & (F.col("_start") <= F.lit(MAX_IPV4)))
     return parsed.select(F.col("_start").cast("bigint").alias("start_num"),
                          F.least(F.col("_end"), F.lit(MAX_IPV4)).cast("bigint").alias("end_num"),
-                         "province").dropDuplicates()
+                         "province")
 
 
 def rule_overlaps(lines: DataFrame) -> DataFrame:
@@ -244,8 +244,11 @@ def run_access_located(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_hits_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hits_by_province(read_table(spark, base_dir, "access_lines"),
-                            read_table(spark, base_dir, "ip_rules"))
+    """Hits per province; unusable rule lines and short access lines are set aside in the run folder."""
+    lines, rules = read_table(spark, base_dir, "access_lines"), read_table(spark, base_dir, "ip_rules")
+    parse_ip_rules(rules).quarantine(run_folder(spark, "ip_rules_rejected"))
+    lines.where(F.instr("line", "|") == 0).write.parquet(run_folder(spark, "access_lines_set_aside"))
+    return hits_by_province(lines, rules)
 
 
 def run_hits_by_province_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,6 +278,6 @@ def province_hits_to_jdbc(access_lines: DataFrame, rule_lines: DataFrame, url: s
 
     hits = hits_by_province(access_lines, rule_lines).select(
         "province", F.col("counts").cast("int").alias("counts"))
-    hits = hits.checkpoint()
+    hits = stored(hits, "province-hits")
     append_jdbc(hits, url, table, properties)
     return hits

@@ -12,7 +12,8 @@ rule_lines AS (
   WHERE len(f) >= 7 AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
     AND TRY_CAST(f[3] AS HUGEINT) <= TRY_CAST(f[4] AS HUGEINT)
 ),
-rules AS (SELECT DISTINCT start_num, end_num, province FROM rule_lines)"""
+rules AS (SELECT start_num, end_num, province
+          FROM (SELECT DISTINCT line, start_num, end_num, province FROM rule_lines))"""
 
 ACCESS_ADDRESSES_CTE = r"""
 access_fields AS (SELECT string_split(line, '|') AS f FROM access_lines),

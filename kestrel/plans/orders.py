@@ -16,7 +16,6 @@ from kestrel.functions.numbers import double_value, strip_whitespace
 from kestrel.operators import sets
 from kestrel.operators.ranking import ordinal, top_n_per_group
 from kestrel.operators.scans import previous_max
-from kestrel.operators.sizing import bounded_broadcast
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.plans.ip_location import checked_rules, locate
 from kestrel.session import run_folder
@@ -100,7 +99,7 @@ def leaderboard(orders: DataFrame) -> DataFrame:
     """
     scores = spend_scores(orders)
     ranked = ordinal(scores, ["score", "user"], group=["category"], name="_pos")
-    sizes = bounded_broadcast(scores.groupBy("category").agg(F.count(F.lit(1)).alias("_members")))
+    sizes = ranked.groupBy("category").agg(F.max("_pos").alias("_members"))
     out = ranked.join(sizes, "category")
     rank_asc = (F.col("_pos") - 1).cast("int")
     return out.select("category", "user", "score", rank_asc.alias("rank_asc"),
@@ -129,10 +128,11 @@ def late_orders(messages: DataFrame, max_lag_seconds: int = 60) -> DataFrame:
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Keys delivered more than once, with their copy count and whether all copies agree."""
+    repeated = messages.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     payload = F.struct("timestamp", "key", "value")
-    grouped = messages.groupBy(*MESSAGE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
-    return grouped.where(F.col("copies") > 1).select(
+    grouped = messages.join(repeated, MESSAGE_KEY).groupBy(*MESSAGE_KEY, "copies").agg(
+        F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
+    return grouped.select(
         *MESSAGE_KEY, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_payload"))
 
 

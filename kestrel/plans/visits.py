@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.urls import parse_visit
 from kestrel.operators.ranking import competition_rank, ordinal, top_n_per_group
+from kestrel.operators.stored import stored
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table
 
@@ -127,7 +128,8 @@ def run_subject_teacher_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_top_teachers_per_subject(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_teachers_per_subject(_lines(spark, base_dir), 2)
+    """The ranked rows, stored in the run folder."""
+    return stored(top_teachers_per_subject(_lines(spark, base_dir), 2), "top_teachers")
 
 
 def run_top_teachers_global_rank(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,10 +145,10 @@ def run_top_k_for_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_subject_clustered_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    counts = pair_counts(_lines(spark, base_dir))
-    out = run_folder(spark, "subject_clustered_visits")
-    write_clustered_by_subject(counts, out)
-    return spark.read.parquet(out).select("subject", "teacher", "counts")
+    """The counts as stored; a folder name can't tell an empty subject from a null one."""
+    counts = stored(pair_counts(_lines(spark, base_dir)), "pair_counts")
+    write_clustered_by_subject(counts, run_folder(spark, "subject_clustered_visits"))
+    return counts
 
 
 def run_distinct_subjects(spark: SparkSession, base_dir: str) -> DataFrame:

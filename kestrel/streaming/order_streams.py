@@ -10,56 +10,46 @@ at-least-once delivery of batches still yields each message once.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.operators.sizing import require_rows_at_most
+from kestrel.operators.stored import stored
 from kestrel.plans.ip_location import checked_rules
 from kestrel.plans.orders import MESSAGE_KEY, TOTAL_KEY, located_orders, valid_orders
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table, read_table_stream
-from kestrel.streaming.runner import exists, final_watermark, finish, start
+from kestrel.streaming.runner import EPOCH, exists, final_watermark, finish, start
 
 ORDER_LATENESS = "15 minutes"  # covers the promised ten minutes of disorder per partition
 RELAY_PREFIX = ">>>>:"
 
 
-MAX_PARTITIONS_PER_BATCH = 100_000
-
-
-def _seen_filter(fresh: DataFrame):
-    """A scan predicate covering the offset range of each topic partition in a batch.
+def land_new(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """Rows of ``batch`` whose message key the ledger has not seen, recorded in it.
 
-    The ranges are one row per topic partition, a count bounded by the topic's
-    layout (checked before collecting); as literals they reach the parquet scan,
-    which skips ledger files whose offset statistics lie outside every range.
+    Only ledger files within the batch's range of offsets are read.  The ledger
+    is read by the batch's schema, so one that a crash left without a finished
+    file counts as empty.
     """
-    ranges = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
-                                                     F.max("offset").alias("hi"))
-    require_rows_at_most(ranges, MAX_PARTITIONS_PER_BATCH, "topic partitions in one batch")
-    cond = F.lit(False)
-    for r in ranges.collect():
-        cond = cond | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                       & F.col("offset").between(r["lo"], r["hi"]))
-    return cond
-
-
-def land_new(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
-    """Rows of ``batch`` whose message key the ledger has not seen, recorded in it."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(MESSAGE_KEY)
+    fresh = batch.dropDuplicates(MESSAGE_KEY).persist()
     target = f"{ledger}/batch_id={batch_id}"
+    new = fresh
     if exists(spark, ledger):
-        seen = (spark.read.parquet(ledger)
-                .where((F.col("batch_id") != batch_id) & _seen_filter(fresh))
+        lo, hi = fresh.agg(F.min("offset"), F.max("offset")).first()
+        seen = (_read_ledger(spark, ledger, batch.schema)
+                .where((F.col("batch_id") != batch_id) & F.col("offset").between(lo, hi))
                 .select(*MESSAGE_KEY))
-        fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
-    fresh.sortWithinPartitions("topic", "partition", "offset").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+        new = fresh.join(seen, MESSAGE_KEY, "left_anti")
+    new.sortWithinPartitions("topic", "partition", "offset").write.mode("overwrite").parquet(target)
+    fresh.unpersist()
+    return spark.read.schema(batch.schema).parquet(target)
+
+
+def _read_ledger(spark: SparkSession, ledger: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(ledger)
 
 
 def landed(spark: SparkSession, ledger: str) -> DataFrame:
@@ -98,12 +88,12 @@ def order_totals_stream(messages: DataFrame, rule_lines: DataFrame | None, ledge
                         trigger: dict | None = None) -> StreamingQuery:
     """Running revenue (total, per category, per province) as durable per-batch deltas.
 
-    Rules are parsed, checked and sized once, before the stream starts.  Each
+    Rules are parsed, checked and stored once, before the stream starts.  Each
     batch validates its records, keeps the messages not seen before, adds
     province labels, and writes ``(metric, key, amount)`` sums for its batch id;
     empty and all-junk batches write nothing.
     """
-    rules = checked_rules(rule_lines) if "province" in families else None
+    rules = stored(checked_rules(rule_lines), "stream-rules") if "province" in families else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         orders = valid_orders(batch, dedupe=False).drop("timestamp")
@@ -126,7 +116,7 @@ def read_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Current totals: the sum of all batch deltas per (metric, key)."""
     if not exists(spark, totals):
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(totals).groupBy("metric", "key").agg(F.sum("amount").alias("amount"))
+    return spark.read.schema(TOTALS_SCHEMA).parquet(totals).groupBy("metric", "key").agg(F.sum("amount").alias("amount"))
 
 
 def _hourly_revenue(orders: DataFrame) -> DataFrame:
@@ -210,11 +200,12 @@ def run_windowed_category_revenue(spark: SparkSession, base_dir: str) -> DataFra
     folder = run_folder(spark, "hourly_category_revenue")
     out = f"{folder}/out"
     q = finish(windowed_category_revenue_stream(_messages(spark, base_dir), out, f"{folder}/checkpoint"))
-    mark = final_watermark(q) or dt.datetime(1970, 1, 1)
+    mark = final_watermark(q) or EPOCH
     schema = ("window_start timestamp, window_end timestamp, category string, amount double, "
               "orders bigint")
     closed = spark.read.schema(schema).parquet(out).where(F.col("window_end") <= F.lit(mark))
-    all_orders = valid_orders(read_table(spark, base_dir, "order_messages"))
+    recent = F.col("timestamp") >= F.lit(mark) - F.expr("INTERVAL 1 HOUR")  # all that open windows hold
+    all_orders = valid_orders(read_table(spark, base_dir, "order_messages").where(recent))
     still_open = _hourly_revenue(all_orders).where(F.col("window_end") > F.lit(mark))
     return closed.unionByName(still_open).drop("window_end")
 

@@ -26,12 +26,18 @@ def finish(query: StreamingQuery) -> StreamingQuery:
 
 
 def final_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark after the query's last batch (UTC), if any."""
+    """The event-time watermark after the query's last batch, if any.
+
+    It carries its time zone: Spark would read a time without one in the driver's.
+    """
     progress = query.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
     if not mark:
         return None
-    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
+    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -12,8 +12,6 @@ are computed from the same lines in one batch (see :func:`complete_windows`).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.plans.text import tokens
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table, read_table_stream
-from kestrel.streaming.runner import final_watermark, finish, read_batches, start
+from kestrel.streaming.runner import EPOCH, final_watermark, finish, read_batches, start
 
 ARRIVAL_DISORDER = "2 minutes"
 
@@ -53,9 +51,10 @@ def complete_windows(spark: SparkSession, out: str, query: StreamingQuery, all_l
                      size: str, slide: str | None = None) -> DataFrame:
     """Closed windows from the sink plus, for a drained bounded input, the windows
     the watermark has not passed yet, counted in one batch from ``all_lines``."""
-    mark = final_watermark(query) or dt.datetime(1970, 1, 1)
+    mark = final_watermark(query) or EPOCH
     closed = spark.read.schema(WINDOW_SCHEMA).parquet(out).where(F.col("window_end") <= F.lit(mark))
-    still_open = _windowed_counts(all_lines, size, slide).where(F.col("window_end") > F.lit(mark))
+    recent = all_lines.where(F.col("arrived_at") >= F.lit(mark) - F.expr(f"INTERVAL {size}"))  # all that open windows hold
+    still_open = _windowed_counts(recent, size, slide).where(F.col("window_end") > F.lit(mark))
     return closed.unionByName(still_open)
 
 

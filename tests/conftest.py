@@ -14,8 +14,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("kestrel-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -111,3 +111,21 @@ def test_top_n_limits_before_the_shuffle(spark, small_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_lines_that_differ_are_different_rules(spark):
+    # Rule lines made up for the test: one repeated verbatim, one with the same range but another city.
+    line = "1.0.0.0|1.0.0.9|16777216|16777225|asia|x|north|{}|d|isp"
+    rules = spark.createDataFrame([(line.format("a"),), (line.format("a"),), (line.format("b"),)], "line string")
+    lines = spark.createDataFrame([("20240301000000000|1.0.0.5|h",)], "line string")
+    assert ipl.hits_by_province_join(lines, rules).collect() == [("north", 2)]
+    with pytest.raises(ValueError, match="overlapping"):
+        ipl.hits_by_province(lines, rules)
+
+
+def test_trailing_line_break_is_no_address_and_no_number(spark):
+
+    from kestrel.functions.numbers import double_value, int_value
+    rows = spark.createDataFrame([("1.2.3.4\r", "7\r"), ("1.2.3.4\n", "7\n")], "ip string, n string")
+    got = rows.select(ipv4_to_number(F.col("ip")), int_value(F.col("n")), double_value(F.col("n"))).collect()
+    assert got == [(None, None, None)] * 2

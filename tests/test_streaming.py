@@ -95,3 +95,22 @@ def test_relay_null_value(spark):
     df = spark.createDataFrame([("t", None), ("t", "a b\n")], "topic string, value string")
     got = [tuple(r) for r in os_.relay(df).collect()]
     assert got == [(None, ">>>>:null"), (None, ">>>>:a b\n")]
+
+
+def test_landing_restarts_after_a_crash_during_its_first_write(spark, small_dir):
+    ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "ledger")
+    os.makedirs(f"{ledger}/batch_id=0/_temporary/0")  # all that a write which died leaves behind
+    messages = spark.read.parquet(f"{small_dir}/order_messages.parquet")
+    new = os_.land_new(messages, 0, ledger)
+    expected = messages.select("topic", "partition", "offset").distinct().count()
+    assert new.count() == expected
+    assert os_.land_new(messages, 1, ledger).count() == 0
+    assert os_.landed(spark, ledger).count() == expected
+
+
+def test_watermark_carries_its_time_zone():
+    from types import SimpleNamespace
+
+    from kestrel.streaming.runner import final_watermark
+    query = SimpleNamespace(lastProgress={"eventTime": {"watermark": "2024-03-01T10:00:00.000Z"}})
+    assert final_watermark(query).utcoffset().total_seconds() == 0
