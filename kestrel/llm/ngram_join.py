@@ -34,6 +34,8 @@ from kestrel.sources.files import read_table
 COUNT_BITS = 18
 #: Documents whose sets are wanted are marked in 64 << WANTED_BITS cells: 2 MB for a corpus of any size.
 WANTED_BITS = 18
+#: Texts of one hub that are compared with each other in one task at a time.
+BLOCK_ROWS = 1024
 #: A candidate found through an inverted list costs as much as this many shuffled keys:
 #: both sets must be fetched and intersected.
 CANDIDATE_COST = 100
@@ -246,8 +248,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(links, "a", "b")
 
     # First the likeliest pair of any two classes, which joins most of them; then every pair still between classes.
-    rest = _unsettled_pairs(members, bounds, compared, classes, percent)
-    rest = stored(_bounded(rest, bins).where(possible).select("a", "b", "most"), "unsettled-pairs")
+    rest = stored(_unsettled_pairs(members, bounds, compared, classes, bins, percent), "unsettled-pairs")
     likeliest = (_between_classes(rest, classes).groupBy("class_a", "class_b")
                  .agg(F.max_by(F.struct("a", "b"), "most").alias("pair")).select("pair.a", "pair.b"))
     links = links.union(stored(_compare(texts, likeliest).where(linked).select("a", "b"), "likeliest-links"))
@@ -269,32 +270,69 @@ def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.where(c_a != c_b).select("a", "b", "most", F.least(c_a, c_b).alias("class_a"), F.greatest(c_a, c_b).alias("class_b"))
 
 
-def _unsettled_pairs(members: DataFrame, bounds: DataFrame, compared: DataFrame, classes: DataFrame,
-                     percent: int) -> DataFrame:
-    """Pairs (a, b) of one list, still in different classes, that may yet be similar.
+def _possible_pairs(percent: int):
+    """For two blocks of one hub's texts: (a, b, most) of each pair that may be similar but is not in one class yet."""
+    far = 1 - percent / 100 + 1e-9
+
+    def run(asking: pa.Table, members: pa.Table) -> pa.Table:
+        pairs = [np.empty((3, 0), dtype=np.int64)]
+        if len(asking) and len(members):
+            ids, n, classes, low, high = (members.column(c).to_numpy() for c in ("doc_id", "n", "class", "low", "high"))
+            bins = [np.frombuffer(x, np.uint8) for x in members.column("bins").to_pylist()]
+            widths = np.array([len(x) for x in bins])
+            stacks = {w: np.stack([x for x in bins if len(x) == w]).astype(np.int64) for w in set(widths.tolist())}
+            place = np.zeros(len(ids), dtype=np.int64)
+            for w in stacks:
+                place[widths == w] = np.arange((widths == w).sum())
+            for row in asking.to_pylist():
+                fits = ((classes != row["class"]) & (np.minimum(n, row["n"]) * 100 >= np.maximum(n, row["n"]) * percent)
+                        & ((low <= far) | (ids > row["doc_id"])) & (row["low"] - high <= far) & (low - row["high"] <= far))
+                own = np.frombuffer(row["bins"], np.uint8).astype(np.int64)
+                for w, stack in stacks.items():
+                    if len(chosen := np.flatnonzero(fits & (widths == w))):
+                        width = min(w, len(own))
+                        theirs, mine = stack[place[chosen]], own.reshape(width, -1)
+                        full = (theirs.max(axis=1) == 255) | (own.max() == 255)  # a full counter says nothing
+                        most = np.minimum(theirs.reshape(len(chosen), width, -1).sum(axis=2), mine.sum(axis=1)).sum(axis=1)
+                        may = full | (most * 100 >= (n[chosen] + row["n"] - most) * percent)
+                        pairs.append(np.stack([np.full(may.sum(), row["doc_id"]), ids[chosen[may]], most[may]]))
+        return pa.table(dict(zip(("a", "b", "most"), np.concatenate(pairs, axis=1), strict=True)))
+
+    return run
 
-    Each member's distance from the list's hub is known exactly (low = high) or
-    has a lower bound (high = 1).  The Jaccard distance obeys the triangle
-    inequality: members whose distances from the hub differ by more than the
-    largest linking distance can't link.
+
+def _unsettled_pairs(members: DataFrame, bounds: DataFrame, compared: DataFrame, classes: DataFrame, bins: DataFrame,
+                     percent: int) -> DataFrame:
+    """Pairs (a, b, most) of texts with a common hub, still in different classes, that may yet be similar.
+
+    Each text's distance from the hub is known exactly (low = high) or has a
+    lower bound (high = 1).  The Jaccard distance obeys the triangle inequality:
+    texts whose distances from the hub differ by more than the largest linking
+    distance can't link.  Only texts that didn't link with the hub ask for
+    partners.  A hub's texts are compared in blocks, so no task holds all of a
+    large group, and only pairs that pass all bounds become rows.
     """
-    far = 1 - percent / 100
     measured = (bounds.join(compared, ["a", "b"], "left")
                 .select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), (1 - F.col("shared") / F.col("united")).alias("exact"),
                         (1 - F.col("most") / (F.col("n_a") + F.col("n_b") - F.col("most"))).alias("bound")))
     by_size = 1 - F.least("n", "hub_n") / F.greatest("n", "hub_n")
-    placed = (members.join(measured, ["doc_id", "hub"], "left")
+    placed = (members.select("hub", "hub_n", "doc_id", "n").distinct().join(measured, ["doc_id", "hub"], "left")
               .join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("key", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("class"),
+              .select("hub", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("class"),
                       F.coalesce("exact", "bound", by_size).alias("low"), F.coalesce("exact", F.lit(1.0)).alias("high")))
     placed = stored(placed, "placed-members")
-    outside = placed.where(F.col("low") > far).select("key", *[F.col(c).alias(f"{c}_2") for c in placed.columns[1:]])
-    slack = far + 1e-9
-    return (outside.join(placed, "key")
-            .where((F.col("class") != F.col("class_2")) & _similar_size(F.col("n"), F.col("n_2"), percent)
-                   & ((F.col("low") <= far) | (F.col("doc_id") < F.col("doc_id_2")))
-                   & (F.col("low_2") - F.col("high") <= slack) & (F.col("low") - F.col("high_2") <= slack))
-            .select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct())
+    outside = F.col("low") > 1 - percent / 100
+    blocks = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
+    hubs = (placed.groupBy("hub").agg(F.count(F.lit(1)).alias("texts"), F.count_if(outside).alias("askers"),
+                                      F.min("class").alias("c1"), F.max("class").alias("c2"))
+            .where("askers > 0 AND c1 != c2").select("hub", blocks(F.col("askers")).alias("ask_blocks"), blocks(F.col("texts")).alias("blocks")))
+    grouped = stored(placed.join(stored(hubs, "open-hubs"), "hub").join(bins.select("doc_id", "bins"), "doc_id"), "open-members")
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = grouped.where(outside).withColumn("x", block("ask_blocks")).withColumn("y", every("blocks"))
+    answering = grouped.withColumn("y", block("blocks")).withColumn("x", every("ask_blocks"))
+    return (asking.groupBy("hub", "x", "y").cogroup(answering.groupBy("hub", "x", "y"))
+            .applyInArrow(_possible_pairs(percent), "a long, b long, most long").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
