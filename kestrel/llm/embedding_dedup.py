@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.hnsw import BATCH, Hnsw
+from kestrel.llm.hnsw import BATCH, NEIGHBOURS, Hnsw
 from kestrel.operators.stored import stored
 from kestrel.sources.files import read_table
 
 #: Parts to deal vectors into, and the most vectors that a part should hold.
 PARTS, PART_ROWS = 8, 1_000_000
 FIRST_BEAM = 32
+#: Vectors that each step of a walk looks at.
+LINKS = 2 * NEIGHBOURS
 AUDIT_QUERIES, AUDIT_RECALL = 64, 0.99
 
 
@@ -62,7 +64,7 @@ class _Shard:
 
     def links(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """All links of the queries; a beam that fills up is widened, at last to the whole shard."""
-        if beam * 8 >= len(self.vectors):
+        if beam * LINKS >= len(self.vectors):  # such a walk looks at as many vectors as a scan
             return self.scan(queries)
         mask, full = self.walk(queries, beam)
         if full.any():
@@ -74,7 +76,7 @@ class _Shard:
         spread = lambda v: v[::max(1, len(v) // AUDIT_QUERIES)][:AUDIT_QUERIES]
         sample = np.concatenate([spread(queries), spread(self.vectors)])
         true, beam = self.scan(sample), FIRST_BEAM
-        while beam * 8 < len(self.vectors) and (self.links(sample, beam) & true).sum() < AUDIT_RECALL * true.sum():
+        while beam * LINKS < len(self.vectors) and (self.links(sample, beam) & true).sum() < AUDIT_RECALL * true.sum():
             beam *= 2
         return beam
 
