@@ -10,11 +10,8 @@ gives NaN and an even number the positive root of the absolute product.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def geometric_mean(x: Column) -> Column:
@@ -30,32 +27,19 @@ def geometric_mean(x: Column) -> Column:
             .otherwise(F.exp(log_sum / n)))
 
 
-def _geometric_mean_values(values: np.ndarray) -> float | None:
-    v = values[~np.isnan(values)]
-    if v.size == 0:
-        return None
-    if (v == 0).any():
-        return 0.0
-    if v.size == 1:
-        return float(v[0])
-    if int((v < 0).sum()) % 2 == 1:
-        return float("nan")
-    return float(np.exp(np.log(np.abs(v)).mean()))
+#: What the SQL function takes, for values x: Spark computes these partly before the shuffle.
+SQL_ARGUMENTS = "count({x}), count_if({x} = 0), count_if({x} < 0), sum(ln(abs({x}))), max({x})"
 
 
 def register_geometric_mean(spark: SparkSession, name: str = "gm") -> None:
-    """Register the geometric mean as a SQL aggregate called ``name``.
+    """Register the geometric mean for SQL text as ``name``.
 
-    SQL text can only call a registered function, and PySpark registers
-    aggregates as grouped Arrow UDFs, which receive each group whole.  DataFrame
-    code should call :func:`geometric_mean`, which aggregates partially.
+    SQL text calls it on built-in aggregates, as in ``gm(count(x), count_if(x = 0),
+    count_if(x < 0), sum(ln(abs(x))), max(x))``, so no task sees a whole group;
+    ``SQL_ARGUMENTS.format(x="amount")`` writes them out.
     """
-
-    @F.arrow_udf(T.DoubleType())
-    def gm(values: pa.Array) -> float:
-        # Nulls are skipped: they become NaN here and are dropped above.
-        arr = values.to_numpy(zero_copy_only=False).astype("float64")
-        valid = ~np.asarray(values.is_null())
-        return _geometric_mean_values(np.where(valid, arr, np.nan)[valid])
-
-    spark.udf.register(name, gm)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+            n BIGINT, zeros BIGINT, negatives BIGINT, log_sum DOUBLE, largest DOUBLE) RETURNS DOUBLE RETURN
+        CASE WHEN n = 0 THEN NULL WHEN zeros > 0 THEN 0D WHEN n = 1 THEN largest
+             WHEN negatives % 2 = 1 THEN double('NaN') ELSE exp(log_sum / n) END""")

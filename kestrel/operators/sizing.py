@@ -18,11 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def require_rows_at_most(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and fail when it exceeds ``max_rows`` (before collecting it)."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return n

@@ -11,16 +11,13 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.network import MAX_IPV4, ipv4_to_number
 from kestrel.functions.numbers import DIGITS
-from kestrel.operators.range_join import assert_no_overlaps, find_overlaps, range_join, range_lookup
-from kestrel.operators.sizing import require_rows_at_most
+from kestrel.operators.range_join import (BUCKET_BITS, assert_no_overlaps, expand_ranges, find_overlaps, range_join,
+                                         range_lookup)
 from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.session import UNKNOWN_PROVINCE, run_folder
@@ -28,20 +25,22 @@ from kestrel.sources.files import read_table
 
 log = logging.getLogger("kestrel")
 
-MAX_COLLECTED_RULES = 5_000_000
-
 
 # ---------------------------------------------------------------- rules
 
-def _rule_fields(lines: DataFrame) -> DataFrame:
+#: Field of a rule line that holds each label.
+RULE_LABELS = {"province": 6, "isp": 9}
+
+
+def _rule_fields(lines: DataFrame, label: str = "province") -> DataFrame:
     f = split_fields(F.col("line"), r"\|")
     start_txt, end_txt = field(f, 2), field(f, 3)
     start = start_txt.try_cast("decimal(38,0)")
     end = end_txt.try_cast("decimal(38,0)")
-    well_formed = ((F.size(f) >= 7) & start_txt.rlike(DIGITS) & end_txt.rlike(DIGITS)
+    well_formed = ((F.size(f) > RULE_LABELS[label]) & start_txt.rlike(DIGITS) & end_txt.rlike(DIGITS)
                    & start.isNotNull() & end.isNotNull() & (start <= end))
     return lines.select("line", start.alias("_start"), end.alias("_end"),
-                        field(f, 6).alias("province"),
+                        field(f, RULE_LABELS[label]).alias(label),
                         F.coalesce(well_formed, F.lit(False)).alias("_ok"))
 
 
@@ -60,17 +59,17 @@ def parse_ip_rules(lines: DataFrame) -> Parsed:
     return Parsed(valid, rejected)
 
 
-def lookup_rules(lines: DataFrame) -> DataFrame:
+def lookup_rules(lines: DataFrame, label: str = "province") -> DataFrame:
     """Rules usable for address lookup: the well-formed ones, bounds clamped to IPv4.
 
     A rule whose range reaches past 255.255.255.255 is cut there, and one that
     starts past it can hold no address; neither changes any lookup.  A line
     repeated verbatim is one rule; different lines are different rules.
     """
-    parsed = _rule_fields(lines.dropDuplicates(["line"])).where(F.col("_ok") & (F.col("_start") <= F.lit(MAX_IPV4)))
+    parsed = _rule_fields(lines.dropDuplicates(["line"]), label).where(F.col("_ok") & (F.col("_start") <= F.lit(MAX_IPV4)))
     return parsed.select(F.col("_start").cast("bigint").alias("start_num"),
                          F.least(F.col("_end"), F.lit(MAX_IPV4)).cast("bigint").alias("end_num"),
-                         "province")
+                         label)
 
 
 def rule_overlaps(lines: DataFrame) -> DataFrame:
@@ -89,12 +88,12 @@ def rule_overlaps(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- access lines
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def parse_access_log(lines: DataFrame, *others: str | Column) -> DataFrame:
     """One row per line: ``ip`` (field 1, untrimmed) and its number ``ip_num``.
 
     Lines with fewer than two fields give a null ``ip``; ``kept`` marks the
     others and ``event_time`` carries field 0 when it is a valid UTC time
-    ``yyyyMMddHHmmssSSS``.
+    ``yyyyMMddHHmmssSSS``.  ``others`` are further columns to take from the lines.
     """
     # substring_index cuts fields without building an array or running a
     # regular expression, which matters on the largest table.
@@ -102,26 +101,26 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     kept = F.instr(line, "|") > 0
     fields = lines.select(
         F.when(kept, F.substring_index(F.substring_index(line, "|", 2), "|", -1)).alias("ip"),
-        kept.alias("kept"), F.substring_index(line, "|", 1).alias("_t"))
+        kept.alias("kept"), F.substring_index(line, "|", 1).alias("_t"), *others)
     t = F.col("_t")
     # The pattern needs a separator before the milliseconds to parse them.
-    stamped = F.concat(F.substr(t, F.lit(1), F.lit(14)), F.lit("."), F.substr(t, F.lit(15), F.lit(3)))
+    stamped = F.concat(F.substr(t, F.lit(1), F.lit(14)), F.lit("."), F.substr(t, F.lit(15), F.lit(3)), F.lit("+0000"))
     event_time = F.when(t.rlike(r"^[0-9]{17}$"),
-                        F.try_to_timestamp(stamped, F.lit("yyyyMMddHHmmss.SSS")))
+                        F.try_to_timestamp(stamped, F.lit("yyyyMMddHHmmss.SSSZ")))
     return fields.select("ip", ipv4_to_number(F.col("ip")).alias("ip_num"), "kept",
-                         event_time.alias("event_time"))
+                         event_time.alias("event_time"), *fields.columns[3:])
 
 
-def checked_rules(rule_lines: DataFrame) -> DataFrame:
+def checked_rules(rule_lines: DataFrame, label: str = "province") -> DataFrame:
     """Lookup rules, after stopping the job if any two of them overlap."""
-    rules = lookup_rules(rule_lines)
+    rules = lookup_rules(rule_lines, label)
     assert_no_overlaps(rules, max_value=MAX_IPV4)
     return rules
 
 
-def locate(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``province``: the rule containing ``ip_num``, else the unknown label."""
-    return range_lookup(points, "ip_num", rules, "start_num", "end_num", "province",
+def locate(points: DataFrame, rules: DataFrame, label: str = "province") -> DataFrame:
+    """Add ``label``: that of the rule containing ``ip_num``, else the unknown label."""
+    return range_lookup(points, "ip_num", rules, "start_num", "end_num", label,
                         UNKNOWN_PROVINCE, max_value=MAX_IPV4)
 
 
@@ -177,33 +176,24 @@ def register_ip_to_province(spark: SparkSession, rules: DataFrame,
                             name: str = "ip_to_province") -> None:
     """Register a SQL function ``name(bigint) -> string`` over the given rules.
 
-    The rules (checked to be at most a few million rows) are sorted and
-    broadcast once; each Arrow batch of addresses is located by binary search.
-    Unmatched addresses give the unknown label and null gives null.
+    Unmatched addresses give the unknown label and null gives null.  The rules
+    are stored by bucket; Spark plans each call as an outer join on the bucket,
+    so any number of rules will do.  A bucket's rules don't overlap, so it has at
+    most one for each of its addresses.
     """
-    require_rows_at_most(rules, MAX_COLLECTED_RULES, "rule table")
-    pdf = rules.select("start_num", "end_num", "province").orderBy("start_num").toPandas()
-    starts = pdf["start_num"].to_numpy(dtype="int64")
-    ends = pdf["end_num"].to_numpy(dtype="int64")
-    names = pdf["province"].to_numpy(dtype=object)
-    shared = spark.sparkContext.broadcast((starts, ends, names))
-
-    @F.pandas_udf(T.StringType())
-    def to_province(ip_num: pd.Series) -> pd.Series:
-        s, e, p = shared.value
-        out = pd.Series(None, index=ip_num.index, dtype=object)
-        present = ip_num.notna().to_numpy()
-        v = ip_num[present].astype("int64").to_numpy()
-        if len(s) == 0:
-            out[present] = UNKNOWN_PROVINCE
-            return out
-        idx = np.searchsorted(s, v, side="right") - 1
-        safe = np.clip(idx, 0, None)
-        hit = (idx >= 0) & (v <= e[safe])
-        out[present] = np.where(hit, p[safe], UNKNOWN_PROVINCE)
-        return out
-
-    spark.udf.register(name, to_province)
+    ranges = F.collect_list(F.struct("start_num", "end_num", "province"))
+    buckets = expand_ranges(rules, "start_num", "end_num", max_value=MAX_IPV4).groupBy("_bucket").agg(ranges.alias("ranges"))
+    stored(buckets, "rules-by-bucket").createOrReplaceTempView(f"{name}_rules")
+    # A subquery may not stand inside filter(), so a function of its own does the filtering.
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(
+            ranges ARRAY<STRUCT<start_num: BIGINT, end_num: BIGINT, province: STRING>>, n BIGINT) RETURNS STRING RETURN
+        get(filter(ranges, r -> n BETWEEN r.start_num AND r.end_num), 0).province""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(n BIGINT) RETURNS STRING RETURN
+        CASE WHEN n IS NOT NULL THEN coalesce(
+            {name}_among((SELECT first(ranges) FROM {name}_rules WHERE _bucket = shiftright(n, {BUCKET_BITS})), n),
+            '{UNKNOWN_PROVINCE}') END""")
 
 
 def ip_provinces_sql(access_lines: DataFrame, rule_lines: DataFrame) -> DataFrame:

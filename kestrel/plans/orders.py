@@ -8,7 +8,7 @@ A message delivered again (same topic, partition and offset) counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.geomean import geometric_mean
@@ -16,6 +16,7 @@ from kestrel.functions.numbers import double_value, strip_whitespace
 from kestrel.operators import sets
 from kestrel.operators.ranking import ordinal, top_n_per_group
 from kestrel.operators.scans import previous_max
+from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.plans.ip_location import checked_rules, locate
 from kestrel.session import run_folder
@@ -30,14 +31,19 @@ TOTAL_KEY = "TOTAL_INCOME"  # key of the all-time revenue total
 PHONES, COMPUTERS, APPLIANCES, CLOTHING, FOOD = "手机", "电脑", "家电", "服装", "食品"
 
 
+def is_order(value: Column) -> Column:
+    """True for the value of a valid order message, never null."""
+    f = split_fields(value, " ")
+    return F.coalesce((F.size(f) >= 5) & double_value(strip_whitespace(field(f, 4))).isNotNull(), F.lit(False))
+
+
 def _with_fields(messages: DataFrame) -> DataFrame:
     f = split_fields(F.col("value"), " ")
     amount = double_value(strip_whitespace(field(f, 4)))
-    ok = F.coalesce((F.size(f) >= 5) & amount.isNotNull(), F.lit(False))
     return messages.select(
         *MESSAGE_KEY, "timestamp", "value",
         field(f, 0).alias("user"), field(f, 1).alias("ip"), field(f, 2).alias("category"),
-        field(f, 3).alias("product"), amount.alias("amount"), ok.alias("_ok"))
+        field(f, 3).alias("product"), amount.alias("amount"), is_order(F.col("value")).alias("_ok"))
 
 
 def parse_order_messages(messages: DataFrame, dedupe: bool = True) -> Parsed:
@@ -114,6 +120,27 @@ def leaderboard_slice(orders: DataFrame, first: int = 0, last: int = 9) -> DataF
         "category", "user", "score", (F.col("_rk") - 1).cast("int").alias("rank_desc"))
 
 
+def split_by_score(scores: DataFrame, low: float, high: float) -> tuple[DataFrame, DataFrame]:
+    """(selected, remaining): members whose score lies in ``low..high``, placed within their category, and all others."""
+    selected = F.col("score").between(low, high)
+    placed = stored(ordinal(scores.where(selected), [F.col("score").desc(), F.col("user").desc()], group=["category"]), "selected-members")
+    sizes = placed.groupBy("category").agg(F.count(F.lit(1)).alias("in_band"))
+    return placed.join(sizes, "category").withColumn("position", F.col("position").cast("int")), scores.where(~selected)
+
+
+def buyer_profiles(orders: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per buyer: orders, amount, first and last order, commonest category and province (ties: the smallest)."""
+    kinds = stored(located_orders(orders, rules).groupBy("user", "category", "province")
+                   .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"),
+                        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")), "orders-by-kind")
+    profiles = kinds.groupBy("user").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"),
+                                         F.min("first").alias("first_order_at"), F.max("last").alias("last_order_at"))
+    for kind in ("category", "province"):
+        counted = kinds.groupBy("user", kind).agg((-F.sum("orders")).alias("n"))
+        profiles = profiles.join(counted.groupBy("user").agg(F.min(F.struct("n", kind))[kind].alias(f"top_{kind}")), "user")
+    return profiles
+
+
 # ---------------------------------------------------------------- audits
 
 def late_orders(messages: DataFrame, max_lag_seconds: int = 60) -> DataFrame:
@@ -182,6 +209,18 @@ def run_leaderboard_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaderboard_slice(_orders(spark, base_dir), 0, 9)
 
 
+def run_leaderboard_score_band(spark: SparkSession, base_dir: str, low: float = 1000.0, high: float = 5000.0) -> DataFrame:
+    """Buyers in the band; the leaderboard without them is written to the run folder."""
+    scores = spend_scores(_orders(spark, base_dir)).withColumn("score", F.round("score", 2))
+    selected, remaining = split_by_score(stored(scores, "leaderboard"), low, high)
+    remaining.write.parquet(run_folder(spark, "remaining_leaderboard"))
+    return selected.select("category", "user", "score", "position", "in_band")
+
+
+def run_buyer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return buyer_profiles(_orders(spark, base_dir), checked_rules(read_table(spark, base_dir, "ip_rules")))
+
+
 def _buyer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     # Set membership ignores repeats, so no de-duplication by message key is needed.
     return _orders(spark, base_dir, dedupe=False).select("category", "user")

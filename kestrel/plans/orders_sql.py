@@ -12,7 +12,7 @@ order_amounts AS (
   WHERE len(f) >= 5
 ),
 orders AS (
-  SELECT DISTINCT topic, "partition", "offset", f[1] AS "user", f[2] AS ip, f[3] AS category,
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", f[1] AS "user", f[2] AS ip, f[3] AS category,
          f[4] AS product, TRY_CAST(amount_text AS DOUBLE) AS amount
   FROM order_amounts
   WHERE regexp_full_match(amount_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -138,3 +138,24 @@ SELECT topic, "partition", "offset", count(*) AS copies,
        count(DISTINCT ("timestamp", "key", value)) = 1 AS same_payload
 FROM order_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
+
+BUYERS_IN_SCORE_BAND_SQL = f"""
+WITH {VALID_ORDERS_CTE},
+scores AS (SELECT category, "user", round(sum(amount), 2) AS score FROM orders GROUP BY category, "user")
+SELECT category, "user", score,
+  CAST(row_number() OVER (PARTITION BY category ORDER BY score DESC, "user" DESC) AS INTEGER) AS position,
+  count(*) OVER (PARTITION BY category) AS in_band
+FROM scores WHERE score BETWEEN 1000 AND 5000
+"""
+
+BUYER_PROFILES_SQL = f"""
+WITH {VALID_ORDERS_CTE}, {LOCATED_ORDERS_CTE},
+categories AS (SELECT "user", category, row_number() OVER (PARTITION BY "user" ORDER BY count(*) DESC, category) AS place
+               FROM located GROUP BY "user", category),
+provinces AS (SELECT "user", province, row_number() OVER (PARTITION BY "user" ORDER BY count(*) DESC, province) AS place
+              FROM located GROUP BY "user", province)
+SELECT l."user", count(*) AS orders, sum(amount) AS amount, min("timestamp") AS first_order_at, max("timestamp") AS last_order_at,
+       any_value(c.category) AS top_category, any_value(p.province) AS top_province
+FROM located l JOIN categories c ON c."user" = l."user" AND c.place = 1 JOIN provinces p ON p."user" = l."user" AND p.place = 1
+GROUP BY l."user"
+"""

@@ -20,7 +20,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.geomean import geometric_mean, register_geometric_mean
+from kestrel.functions.geomean import SQL_ARGUMENTS, geometric_mean, register_geometric_mean
 from kestrel.functions.numbers import double_value, int_value
 from kestrel.operators.ranking import top_n_per_group
 from kestrel.operators.sizing import bounded_broadcast
@@ -42,7 +42,8 @@ def parse_headers(lines: DataFrame) -> Parsed:
     return Parsed(valid, lines.where(~ok).select("line"))
 
 
-def parse_details(lines: DataFrame) -> Parsed:
+def parse_details(lines: DataFrame, *others: str) -> Parsed:
+    """Typed detail lines, with the columns ``others`` of the lines, and the rejected lines."""
     f = split_fields(F.col("line"), ",")
     rownum, number = int_value(F.trim(field(f, 1))), int_value(F.trim(field(f, 3)))
     price, amount = double_value(F.trim(field(f, 4))), double_value(F.trim(field(f, 5)))
@@ -50,7 +51,7 @@ def parse_details(lines: DataFrame) -> Parsed:
           & price.isNotNull() & amount.isNotNull())
     typed = lines.select("line", field(f, 0).alias("ordernumber"), rownum.alias("rownum"),
                          field(f, 2).alias("itemid"), number.alias("number"),
-                         price.alias("price"), amount.alias("amount"),
+                         price.alias("price"), amount.alias("amount"), *others,
                          F.coalesce(ok, F.lit(False)).alias("_ok"))
     return Parsed(typed.where("_ok").drop("line", "_ok"), typed.where(~F.col("_ok")).select("line"))
 
@@ -197,13 +198,33 @@ def run_validate_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("line", F.col("valid").cast("boolean").alias("valid"))
 
 
+def reconciliation(header_lines: DataFrame, detail_lines: DataFrame, calendar_lines: DataFrame) -> DataFrame:
+    """One row per order and problem that keeps it out of the yearly sales or counts it more than once, with its amount."""
+    dates = parse_calendar(calendar_lines).valid.groupBy("dateid").agg(F.count(F.lit(1)).alias("dates"))
+    headers = (parse_headers(header_lines).valid.join(bounded_broadcast(dates), "dateid", "left").groupBy("ordernumber")
+               .agg(F.count(F.lit(1)).alias("headers"), F.bool_or(F.isnull("dates")).alias("no_date"),
+                    F.coalesce(F.bool_or(F.col("dates") > 1), F.lit(False)).alias("repeated_date")))
+    copies = detail_lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    details = (parse_details(copies, "copies").valid.groupBy("ordernumber")
+               .agg(F.sum(F.col("amount") * F.col("copies")).alias("amount"), F.max("copies").alias("copies")))
+    problems = {"no_details": F.isnull("copies"), "no_header": F.isnull("headers"), "no_date": F.col("no_date"),
+                "repeated_date": F.col("repeated_date"), "repeated_header": F.col("headers") > 1, "repeated_detail": F.col("copies") > 1}
+    found = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in problems.items()]))
+    return (headers.join(details, "ordernumber", "full")
+            .select("ordernumber", F.explode(found).alias("problem"), F.coalesce("amount", F.lit(0.0)).alias("amount")))
+
+
+def run_sales_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconciliation(*[read_table(spark, base_dir, t) for t in ("stock_headers", "stock_details", "calendar_days")])
+
+
 def run_geometric_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     details = parse_details(read_table(spark, base_dir, "stock_details")).valid
     return details.agg(geometric_mean(F.col("price")).alias("gm"))
 
 
 def run_geometric_mean_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yearly geometric mean of line amounts through the SQL aggregate ``gm``."""
+    """Yearly geometric mean of line amounts through the SQL function ``gm``."""
     register_geometric_mean(spark, "gm")
     _tables(spark, base_dir).lines().createOrReplaceTempView("sales_lines")
-    return spark.sql("SELECT theyear, gm(amount) AS gm_amount FROM sales_lines GROUP BY theyear")
+    return spark.sql(f"SELECT theyear, gm({SQL_ARGUMENTS.format(x='amount')}) AS gm_amount FROM sales_lines GROUP BY theyear")

@@ -7,8 +7,8 @@ headers AS (SELECT f[1] AS ordernumber, f[2] AS locationid, f[3] AS dateid
 detail_fields AS (SELECT string_split(line, ',') AS f FROM stock_details),
 detail_trim AS (SELECT f, trim(f[2]) AS r, trim(f[4]) AS n, trim(f[5]) AS p, trim(f[6]) AS a
                 FROM detail_fields WHERE len(f) = 6),
-details AS (
-  SELECT f[1] AS ordernumber, TRY_CAST(r AS INTEGER) AS rownum, f[3] AS itemid,
+valid_details AS (
+  SELECT f, f[1] AS ordernumber, TRY_CAST(r AS INTEGER) AS rownum, f[3] AS itemid,
          TRY_CAST(n AS INTEGER) AS number, TRY_CAST(p AS DOUBLE) AS price, TRY_CAST(a AS DOUBLE) AS amount
   FROM detail_trim
   WHERE regexp_full_match(r, '[+-]?[0-9]+') AND TRY_CAST(r AS INTEGER) IS NOT NULL
@@ -16,6 +16,7 @@ details AS (
     AND regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(p AS DOUBLE))
     AND regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(a AS DOUBLE))
 ),
+details AS (SELECT * EXCLUDE (f) FROM valid_details),
 cal_fields AS (SELECT string_split(line, ',') AS f FROM calendar_days),
 cal_trim AS (SELECT f[1] AS dateid, list_transform(f[2:10], lambda x: trim(x)) AS t FROM cal_fields WHERE len(f) = 10),
 calendar AS (
@@ -88,3 +89,18 @@ SELECT line,
    AND regexp_full_match(f[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(f[6] AS DOUBLE)),
    false) AS valid
 FROM d"""
+
+SALES_RECONCILIATION_SQL = f"""
+WITH {SALES_CTE},
+per_order AS (SELECT ordernumber, sum(amount) AS amount FROM details GROUP BY ordernumber),
+repeated_lines AS (SELECT ordernumber FROM valid_details GROUP BY ordernumber, f HAVING count(*) > 1),
+dates AS (SELECT dateid, count(*) AS n FROM calendar GROUP BY dateid),
+problems AS (
+  SELECT ordernumber, 'no_details' AS problem FROM headers WHERE ordernumber NOT IN (SELECT ordernumber FROM details)
+  UNION SELECT ordernumber, 'no_header' FROM details WHERE ordernumber NOT IN (SELECT ordernumber FROM headers)
+  UNION SELECT ordernumber, 'no_date' FROM headers WHERE dateid NOT IN (SELECT dateid FROM dates)
+  UNION SELECT ordernumber, 'repeated_date' FROM headers WHERE dateid IN (SELECT dateid FROM dates WHERE n > 1)
+  UNION SELECT ordernumber, 'repeated_header' FROM headers GROUP BY ordernumber HAVING count(*) > 1
+  UNION SELECT ordernumber, 'repeated_detail' FROM repeated_lines)
+SELECT ordernumber, problem, coalesce(amount, 0.0) AS amount FROM problems LEFT JOIN per_order USING (ordernumber)
+"""

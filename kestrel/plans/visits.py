@@ -92,17 +92,22 @@ def distinct_subjects(lines: DataFrame) -> DataFrame:
     return visits(lines).select("subject").distinct()
 
 
+#: Teachers a sketch tracks: enough to keep its error far below 0.1% of the visits.
+TRACKED_TEACHERS = 20_000
+
+
 def heavy_hitters(lines: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Teachers holding at least ``report_share`` of all kept visits, with their counts.
+    """Teachers holding at least ``report_share`` of all kept visits, with estimated counts.
 
-    Counts come from a partial (map-side) aggregation, so memory per task is
-    bounded by the distinct teachers of that task and spills beyond it; the
-    total is a one-row aggregate.  The share sits between the 0.5% floor and the
-    1% guarantee of the report.
+    One pass with a frequent-items sketch of fixed size per task, so neither
+    memory nor the shuffle grows with the number of teachers.  The share sits
+    between the 0.5% floor and the 1% guarantee of the report.
     """
-    counts = visits(lines).groupBy("teacher").agg(F.count(F.lit(1)).alias("est_counts"))
-    total = visits(lines).count()
-    return counts.where(F.col("est_counts") >= F.lit(report_share * total))
+    most = int(1 / report_share) + 1
+    sketch = visits(lines).agg(F.expr(f"approx_top_k(teacher, {most}, {TRACKED_TEACHERS})").alias("top"),
+                               F.count(F.lit(1)).alias("total"))
+    return (sketch.select("total", F.inline("top")).where(F.col("count") >= report_share * F.col("total"))
+            .select(F.col("item").alias("teacher"), F.col("count").alias("est_counts")))
 
 
 SUBJECTS_OF_INTEREST = ["bigdata", "javaee", "php"]

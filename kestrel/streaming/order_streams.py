@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.stored import stored
 from kestrel.plans.ip_location import checked_rules
-from kestrel.plans.orders import MESSAGE_KEY, TOTAL_KEY, located_orders, valid_orders
+from kestrel.plans.orders import MESSAGE_KEY, TOTAL_KEY, is_order, located_orders, valid_orders
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table, read_table_stream
-from kestrel.streaming.runner import EPOCH, exists, final_watermark, finish, start
+from kestrel.streaming.runner import DRAIN, EPOCH, exists, final_watermark, finish, read_batches, start, write_batch
 
 ORDER_LATENESS = "15 minutes"  # covers the promised ten minutes of disorder per partition
 RELAY_PREFIX = ">>>>:"
@@ -68,6 +68,10 @@ def order_topic_landing(messages: DataFrame, ledger: str, checkpoint: str,
 
 
 FAMILIES = ("total", "category", "province")
+TOTALS_SCHEMA = "metric string, key string, amount double"
+HOURLY_SCHEMA = "hour_start timestamp, province string, amount double, orders bigint"
+#: Live totals are refreshed this often.
+DASHBOARD_TRIGGER = {"processingTime": "5 seconds"}
 
 
 def _batch_totals(orders: DataFrame, families: tuple[str, ...]) -> DataFrame:
@@ -85,7 +89,7 @@ def _batch_totals(orders: DataFrame, families: tuple[str, ...]) -> DataFrame:
 
 def order_totals_stream(messages: DataFrame, rule_lines: DataFrame | None, ledger: str,
                         totals: str, checkpoint: str, families: tuple[str, ...] = FAMILIES,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict = DASHBOARD_TRIGGER) -> StreamingQuery:
     """Running revenue (total, per category, per province) as durable per-batch deltas.
 
     Rules are parsed, checked and stored once, before the stream starts.  Each
@@ -102,21 +106,45 @@ def order_totals_stream(messages: DataFrame, rule_lines: DataFrame | None, ledge
         new = land_new(orders, batch_id, ledger)
         if rules is not None:
             new = located_orders(new, rules)
-        _batch_totals(new, families).write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+        write_batch(_batch_totals(new, families), totals, batch_id, TOTALS_SCHEMA, _sums)
 
     return start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-TOTALS_SCHEMA = T.StructType([T.StructField("metric", T.StringType()),
-                              T.StructField("key", T.StringType()),
-                              T.StructField("amount", T.DoubleType())])
+def _sums(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("metric", "key").agg(F.sum("amount").alias("amount"))
 
 
 def read_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Current totals: the sum of all batch deltas per (metric, key)."""
-    if not exists(spark, totals):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(totals).groupBy("metric", "key").agg(F.sum("amount").alias("amount"))
+    return _sums(read_batches(spark, totals, TOTALS_SCHEMA))
+
+
+def _hourly_sums(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("hour_start", "province").agg(F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
+
+
+def hourly_province_revenue_stream(messages: DataFrame, rule_lines: DataFrame, ledger: str, out: str, checkpoint: str,
+                                   trigger: dict | None = None) -> StreamingQuery:
+    """Durable per-batch revenue by hour and buyer province; late orders are added to their hour.
+
+    Rules are parsed, checked and stored once, before the stream starts.
+    """
+    rules = stored(checked_rules(rule_lines), "stream-rules")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        orders = valid_orders(batch, dedupe=False)
+        if not orders.isEmpty():
+            located = located_orders(land_new(orders, batch_id, ledger), rules)
+            hour = F.window("timestamp", "1 hour").start.alias("hour_start")
+            sums = located.groupBy(hour, "province").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("orders"))
+            write_batch(sums, out, batch_id, HOURLY_SCHEMA, _hourly_sums)
+
+    return start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_hourly_province_revenue(spark: SparkSession, out: str) -> DataFrame:
+    return _hourly_sums(read_batches(spark, out, HOURLY_SCHEMA))
 
 
 def _hourly_revenue(orders: DataFrame) -> DataFrame:
@@ -146,15 +174,31 @@ def relay(messages: DataFrame, prefix: str = RELAY_PREFIX) -> DataFrame:
                            F.concat(F.lit(prefix), F.coalesce(F.col("value"), F.lit("null"))).alias("value"))
 
 
-def publish(relayed: DataFrame, target_topic: str, checkpoint: str, brokers: str | None = None,
+def route_orders(messages: DataFrame, clean_topic: str = "orders_checked") -> DataFrame:
+    """(topic, key, value): valid orders name the clean topic, all other messages name none."""
+    return messages.select(F.when(is_order(F.col("value")), F.lit(clean_topic)).alias("topic"), "key", "value")
+
+
+def publish(messages: DataFrame, default_topic: str | None, checkpoint: str, brokers: str | None = None,
             folder: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Publish to ``target_topic`` on Kafka, or into ``folder/<target_topic>`` as files."""
+    """Publish on Kafka, or into ``folder/topic=<topic>`` as files.
+
+    A message's own ``topic``, if it has one, overrides the default.  The stream
+    fails at a message that has neither, or an empty one.
+    """
+    topic = F.lit(default_topic).cast("string")
+    if "topic" in messages.columns:
+        topic = F.coalesce("topic", topic)
+    named = messages.withColumn("topic", F.when(F.length(topic) > 0, topic).otherwise(
+        F.raise_error(F.lit("a message has no topic, and there is no default"))))
     if brokers:
-        writer = (relayed.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-                  .option("topic", target_topic))
-        return start(writer, checkpoint, trigger)
-    writer = relayed.writeStream.format("parquet").outputMode("append")
-    return start(writer, checkpoint, trigger, f"{folder}/{target_topic}")
+        return start(named.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers), checkpoint, trigger)
+    return start(named.writeStream.format("parquet").partitionBy("topic").outputMode("append"), checkpoint, trigger, folder)
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that :func:`publish` wrote as files."""
+    return spark.read.schema("key string, value string, topic string").parquet(folder).select("topic", "key", "value")
 
 
 # ---------------------------------------------------------------- runs over tables
@@ -173,7 +217,7 @@ def _run_totals(spark: SparkSession, base_dir: str, families: tuple[str, ...]) -
     folder = run_folder(spark, "order_totals")
     rules = read_table(spark, base_dir, "ip_rules") if "province" in families else None
     finish(order_totals_stream(_messages(spark, base_dir), rules, f"{folder}/ledger",
-                               f"{folder}/totals", f"{folder}/checkpoint", families))
+                               f"{folder}/totals", f"{folder}/checkpoint", families, DRAIN))
     return read_totals(spark, f"{folder}/totals")
 
 
@@ -212,6 +256,18 @@ def run_windowed_category_revenue(spark: SparkSession, base_dir: str) -> DataFra
 
 def run_message_relay_stream(spark: SparkSession, base_dir: str, target_topic: str = "orders_relayed") -> DataFrame:
     folder = run_folder(spark, "relay")
-    finish(publish(relay(_messages(spark, base_dir)), target_topic, f"{folder}/checkpoint",
-                   folder=folder))
-    return spark.read.parquet(f"{folder}/{target_topic}")
+    finish(publish(relay(_messages(spark, base_dir)), target_topic, f"{folder}/checkpoint", folder=f"{folder}/topics"))
+    return published(spark, f"{folder}/topics").drop("topic")
+
+
+def run_order_dead_letter_stream(spark: SparkSession, base_dir: str, rejected_topic: str = "orders_rejected") -> DataFrame:
+    folder = run_folder(spark, "routed_orders")
+    finish(publish(route_orders(_messages(spark, base_dir)), rejected_topic, f"{folder}/checkpoint", folder=f"{folder}/topics"))
+    return published(spark, f"{folder}/topics")
+
+
+def run_hourly_order_revenue_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_folder(spark, "hourly_province_revenue")
+    finish(hourly_province_revenue_stream(_messages(spark, base_dir), read_table(spark, base_dir, "ip_rules"),
+                                          f"{folder}/ledger", f"{folder}/out", f"{folder}/checkpoint"))
+    return read_hourly_province_revenue(spark, f"{folder}/out")

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Batches after which their results are merged.
+MERGE_EVERY = 100
+#: Trigger that processes what is available and stops.
+DRAIN = {"availableNow": True}
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           path: str | None = None) -> StreamingQuery:
@@ -15,7 +22,7 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
     A restarted query with the same checkpoint resumes after the last
     committed batch.
     """
-    trigger = trigger or {"availableNow": True}
+    trigger = trigger or DRAIN
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.start(path) if path else writer.start()
 
@@ -46,8 +53,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All per-batch folders under ``path`` (``batch_id=N``), or an empty frame."""
+def _last_merge(spark: SparkSession, path: str) -> int:
+    """The batch up to which all results are merged, -1 if none are."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}-merged/batch_id=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(pattern) or []
+    return max((int(s.getPath().getParent().getName().split("=")[1]) for s in done), default=-1)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches with their batch_id: the last merged ones and those of later batches."""
+    schema = f"{schema}, batch_id bigint"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows, last = spark.read.schema(schema).parquet(path), _last_merge(spark, path)
+    if last < 0:
+        return rows
+    merged = spark.read.schema(schema).option("basePath", f"{path}-merged").parquet(f"{path}-merged/batch_id={last}")
+    return merged.union(rows.where(F.col("batch_id") > last))
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame],
+                merge_every: int = MERGE_EVERY) -> None:
+    """Write one batch's results, replacing those of an earlier attempt.
+
+    Every ``merge_every`` batches, ``merge`` of all results so far is stored beside
+    them, so that readers open few files however long the stream has run.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    if batch_id - _last_merge(rows.sparkSession, path) >= merge_every:
+        merge(read_batches(rows.sparkSession, path, schema)).write.mode("overwrite").parquet(f"{path}-merged/batch_id={batch_id}")

@@ -7,10 +7,6 @@ from kestrel.plans.text_sql import TOKENS_CTE
 
 LOCATED_ACCESS_STREAM_SQL = LOCATED_ACCESS_SQL
 
-QUEUE_HISTOGRAM_SQL = """
-SELECT batch_no, CAST(value % 10 AS INTEGER) AS bucket, count(*) AS counts
-FROM queue_numbers WHERE value IS NOT NULL GROUP BY 1, 2"""
-
 FIVE_SECOND_WORD_COUNTS_SQL = f"""WITH {TOKENS_CTE}
 SELECT make_timestamp(CAST(floor(epoch_us(arrived_at) / 5000000) AS BIGINT) * 5000000) AS batch_start,
        word, count(*) AS counts
@@ -54,3 +50,16 @@ FROM timed GROUP BY 1, 2"""
 
 RELAYED_MESSAGES_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS key, '>>>>:' || coalesce(value, 'null') AS value FROM order_messages"""
+
+HOURLY_PROVINCE_REVENUE_SQL = f"""
+WITH {VALID_ORDERS_CTE}, {LOCATED_ORDERS_CTE}
+SELECT date_trunc('hour', "timestamp") AS hour_start, province, sum(amount) AS amount, count(*) AS orders
+FROM located GROUP BY ALL
+"""
+
+ROUTED_ORDERS_SQL = f"""
+WITH {VALID_ORDERS_CTE}
+SELECT CASE WHEN (topic, "partition", "offset") IN (SELECT (topic, "partition", "offset") FROM orders)
+            THEN 'orders_checked' ELSE 'orders_rejected' END AS topic, "key", value
+FROM order_messages
+"""

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.plans.text import tokens
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table, read_table_stream
-from kestrel.streaming.runner import EPOCH, final_watermark, finish, read_batches, start
+from kestrel.streaming.runner import EPOCH, final_watermark, finish, read_batches, start, write_batch
 
 ARRIVAL_DISORDER = "2 minutes"
 
@@ -58,22 +58,27 @@ def complete_windows(spark: SparkSession, out: str, query: StreamingQuery, all_l
     return closed.unionByName(still_open)
 
 
+COUNTS_SCHEMA = "word string, counts bigint"
+
+
+def _latest(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("word").agg(F.max_by("counts", "batch_id").alias("counts"))
+
+
 def running_word_counts_stream(lines: DataFrame, out: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Cumulative per-word counts; each batch's changed words go to ``batch_id=N``."""
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_batch(batch, out, batch_id, COUNTS_SCHEMA, _latest)
 
     return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest count of every word written by :func:`running_word_counts_stream`."""
-    schema = "word string, counts bigint, batch_id bigint"
-    return read_batches(spark, out, schema).groupBy("word").agg(
-        F.max_by("counts", "batch_id").alias("counts"))
+    return _latest(read_batches(spark, out, COUNTS_SCHEMA))
 
 
 def run_socket_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:

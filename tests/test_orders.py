@@ -43,6 +43,8 @@ def test_replayed_records_count_once(spark):
     (o.run_geometric_mean_by_category, sql.GEOMETRIC_MEAN_BY_CATEGORY_SQL),
     (o.run_category_leaderboard, sql.CATEGORY_LEADERBOARD_SQL),
     (o.run_leaderboard_slice, sql.LEADERBOARD_TOP_TEN_SQL),
+    (o.run_leaderboard_score_band, sql.BUYERS_IN_SCORE_BAND_SQL),
+    (o.run_buyer_profiles, sql.BUYER_PROFILES_SQL),
     (o.run_members_union, sql.PHONE_OR_COMPUTER_BUYERS_SQL),
     (o.run_members_intersect, sql.PHONE_CLOTHING_FOOD_BUYERS_SQL),
     (o.run_members_except, sql.PHONE_ONLY_BUYERS_SQL),

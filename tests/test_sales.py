@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.functions.geomean import geometric_mean, register_geometric_mean
+from kestrel.functions.geomean import SQL_ARGUMENTS, geometric_mean, register_geometric_mean
 from kestrel.plans import sales as s
 from kestrel.plans import sales_sql as sql
 from tests.oracle import assert_matches_sql
@@ -30,10 +30,8 @@ def test_geometric_mean_rules(spark, values, expected):
         assert abs(got - expected) < 1e-6
     register_geometric_mean(spark, "gm")
     df.createOrReplaceTempView("gm_input")
-    row = spark.sql("SELECT gm(x) FROM gm_input").first()
-    via_sql = row[0] if row is not None else None
+    via_sql = spark.sql(f"SELECT gm({SQL_ARGUMENTS.format(x='x')}) FROM gm_input").first()[0]
     if expected is None:
-        # a Python aggregate over an empty ungrouped input yields no row at all
         assert via_sql is None
     elif expected == "nan":
         assert via_sql != via_sql
@@ -52,6 +50,7 @@ def test_geometric_mean_rules(spark, values, expected):
     (s.run_top_items_per_year, sql.TOP_ITEMS_PER_YEAR_SQL),
     (s.run_left_enrich, sql.LEFT_ENRICHED_HEADERS_SQL),
     (s.run_inner_enrich, sql.INNER_ENRICHED_HEADERS_SQL),
+    (s.run_sales_reconciliation, sql.SALES_RECONCILIATION_SQL),
     (s.run_geometric_mean, sql.PRICE_GEOMETRIC_MEAN_SQL),
     (s.run_geometric_mean_sql, sql.YEARLY_AMOUNT_GEOMETRIC_MEAN_SQL),
 ])

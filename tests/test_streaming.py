@@ -12,13 +12,12 @@ from kestrel.streaming import log_streams as ls
 from kestrel.streaming import order_streams as os_
 from kestrel.streaming import streams_sql as sql
 from kestrel.streaming import text_streams as ts
-from kestrel.streaming.runner import finish
+from kestrel.streaming.runner import DRAIN, finish, read_batches, write_batch
 from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("run,query", [
     (ls.run_located_access_stream, sql.LOCATED_ACCESS_STREAM_SQL),
-    (ls.run_queue_histogram_stream, sql.QUEUE_HISTOGRAM_SQL),
     (ts.run_socket_word_count_stream, sql.FIVE_SECOND_WORD_COUNTS_SQL),
     (ts.run_sliding_word_counts, sql.SLIDING_WORD_COUNTS_SQL),
     (ts.run_running_word_counts, sql.RUNNING_WORD_COUNTS_SQL),
@@ -29,6 +28,8 @@ from tests.oracle import assert_matches_sql
     (os_.run_running_revenue_by_province, sql.RUNNING_REVENUE_BY_PROVINCE_SQL),
     (os_.run_windowed_category_revenue, sql.HOURLY_CATEGORY_REVENUE_SQL),
     (os_.run_message_relay_stream, sql.RELAYED_MESSAGES_SQL),
+    (os_.run_order_dead_letter_stream, sql.ROUTED_ORDERS_SQL),
+    (os_.run_hourly_order_revenue_by_province, sql.HOURLY_PROVINCE_REVENUE_SQL),
 ])
 def test_stream_matches_batch(spark, mid_dir, run, query):
     assert_matches_sql(run(spark, mid_dir), query, mid_dir)
@@ -58,11 +59,11 @@ def test_order_totals_survive_restart_and_replays(spark, mid_dir):
     ledger, totals, ckpt = (os.path.join(root, n) for n in ("ledger", "totals", "ckpt"))
     for part in (1, 2):
         _feed(spark, staged, inbox, part)
-    finish(os_.order_totals_stream(read_folder_stream(spark, inbox, schema, 1), rules, ledger, totals, ckpt))
+    finish(os_.order_totals_stream(read_folder_stream(spark, inbox, schema, 1), rules, ledger, totals, ckpt, trigger=DRAIN))
     # restart with the same checkpoint; part 2 is delivered again (a replay), then the rest
     for part in (2, 3, 4):
         _feed(spark, staged, inbox, part)
-    finish(os_.order_totals_stream(read_folder_stream(spark, inbox, schema, 1), rules, ledger, totals, ckpt))
+    finish(os_.order_totals_stream(read_folder_stream(spark, inbox, schema, 1), rules, ledger, totals, ckpt, trigger=DRAIN))
     got = os_.read_totals(spark, totals)
     assert_matches_sql(got, sql.ORDER_DASHBOARD_SQL, mid_dir)
 
@@ -114,3 +115,29 @@ def test_watermark_carries_its_time_zone():
     from kestrel.streaming.runner import final_watermark
     query = SimpleNamespace(lastProgress={"eventTime": {"watermark": "2024-03-01T10:00:00.000Z"}})
     assert final_watermark(query).utcoffset().total_seconds() == 0
+
+
+def test_queue_batches_are_counted_one_per_trigger(spark, scratch):
+    from kestrel.sources.files import read_folder_stream
+    numbers = spark.createDataFrame([(1, -3), (1, 13), (1, None), (2, 3), (2, -10)], "batch_no long, value long")
+    numbers.repartition("batch_no").write.partitionBy("batch_no").parquet(f"{scratch}/queue")
+    queue = read_folder_stream(spark, f"{scratch}/queue", numbers.schema, 1)
+    finish(ls.queue_histogram_stream(queue, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert {tuple(r) for r in ls.histograms(spark, f"{scratch}/out").collect()} == {(1, -3, 1), (1, 3, 1), (2, 3, 1), (2, 0, 1)}
+    assert len([d for d in os.listdir(f"{scratch}/out") if d.startswith("batch_id=")]) == 2
+
+
+def test_totals_are_the_same_before_and_after_merging(spark, scratch):
+    for batch in range(5):
+        rows = spark.createDataFrame([("category", "a", 1.0 + batch), ("total", "all", 2.0)], os_.TOTALS_SCHEMA)
+        write_batch(rows, f"{scratch}/often", batch, os_.TOTALS_SCHEMA, os_._sums, merge_every=2)
+        write_batch(rows, f"{scratch}/never", batch, os_.TOTALS_SCHEMA, os_._sums)
+    often, never = (sorted(map(tuple, os_.read_totals(spark, f"{scratch}/{d}").collect())) for d in ("often", "never"))
+    assert often == never == [("category", "a", 15.0), ("total", "all", 10.0)]
+    assert read_batches(spark, f"{scratch}/often", os_.TOTALS_SCHEMA).count() == 4  # merged up to batch 3, and batch 4
+
+
+def test_a_message_needs_a_topic(spark, small_dir, scratch):
+    from pyspark.errors import StreamingQueryException
+    with pytest.raises(StreamingQueryException):
+        finish(os_.publish(os_.route_orders(os_._messages(spark, small_dir)), None, f"{scratch}/checkpoint", folder=f"{scratch}/topics"))
