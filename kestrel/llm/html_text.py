@@ -22,15 +22,21 @@ from kestrel.sources.files import read_table
 WINDOW = 3
 #: Characters in a window that make a surge, on pages that don't mark their article.
 SURGE = 80
+#: The rest of a tag: quotes count only after an equals sign, and nothing is matched twice, so broken markup costs no more than sound markup.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|head|textarea|select|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[!?][^<>]*>", re.S | re.I)
 #: Elements that hold no main text.
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
 _ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|sidebar|breadcrumbs?|cookies?|consent"
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>=]*(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|sidebar|breadcrumbs?|cookies?|consent"
     r"|notices?|popup|modal|comments?|replies|disqus|share|social|related|newsletter|subscribe|footer|masthead|contentinfo|complementary)(?![a-z])", re.I)
+#: Readers' comments and cards of other articles are often marked as articles themselves.
+_SIDE_ARTICLES = re.compile(r"(?:class|id)\s*=\s*[\"']?[^\"'>=]*(?<![a-z])(?:comments?|reply|replies|related|teaser|card|promo\w*|sponsor\w*)(?![a-z])", re.I)
+#: Elements that hold the whole page, whatever their class says about its layout.
+_WHOLE_PAGE = {"html", "body", "main", "article"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -42,9 +48,10 @@ def text_lines(html: str) -> tuple[list[str], bool]:
     When the page marks its article, text outside of it becomes gaps.
     """
     closing = {m.lower() for m in re.findall(r"</([a-z][a-z0-9:-]*)", html, re.I)}
-    main = next((t for t in ("article", "main") if re.search(rf"<{t}\b", html, re.I)), None)
+    articles = {m[1].lower() for m in re.finditer(r"<(article|main)\b([^<>]*)", html, re.I) if not _SIDE_ARTICLES.search(m[2])}
+    main = next((t for t in ("article", "main") if t in articles), None)
     lines, text, at = [], [], 0
-    aside, depth, inside = None, 0, 0
+    aside, depth, inside, begun = None, 0, 0, False
 
     def end_line() -> None:
         lines.append(" ".join(unescape("".join(text)).split()))
@@ -57,16 +64,20 @@ def text_lines(html: str) -> tuple[list[str], bool]:
         close, tag = m[2], (m[3] or "").lower()
         if not tag:  # a comment, a declaration or an element without text
             continue
+        side_article = not close and tag in ("article", "main") and tag in closing and _SIDE_ARTICLES.search(m[4])
+        if aside and tag == main and not (close or begun or side_article):
+            aside = None  # what looked like an aside holds the article
         if aside:
             depth += (tag == aside) * (-1 if close else 1)
             if depth == 0:
                 aside = None
             continue
-        if tag == main:
+        if tag == main and not side_article:
             end_line()
-            inside = max(0, inside + (-1 if close else 1))
-        elif not close and tag not in _VOID and tag in closing and (
-                tag in _ASIDE_TAGS and not inside or tag in _ASIDE_TAGS - {"header"} or _ASIDE_NAMES.search(m[4])):
+            inside, begun = max(0, inside + (-1 if close else 1)), True
+        elif side_article or not close and tag not in _VOID and tag in closing and (
+                tag in _ASIDE_TAGS and not inside or tag in _ASIDE_TAGS - {"header"}
+                or tag not in _WHOLE_PAGE and _ASIDE_NAMES.search(m[4])):
             end_line()
             lines += [""] * WINDOW
             aside, depth = tag, 1

@@ -18,8 +18,10 @@ from kestrel.sources.files import read_table
 #: Terms that block a URL on their own.
 STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "viagra", "cialis", "warez", "jackpot")
 #: Terms that block a URL only together with other soft terms.
-SOFT_TERMS = ("adult", "x", "nude", "sexy", "dating", "cheap", "pills", "pharmacy", "casino", "poker", "bet", "slots",
-              "bonus", "loan", "loans", "spam", "farm", "crack", "keygen", "torrent")
+SOFT_TERMS = ("adult", "x", "nude", "sexy", "dating", "singles", "cheap", "discount", "pills", "pharmacy", "meds",
+              "casino", "poker", "bet", "bets", "betting", "gambling", "slots", "lotto", "win", "winner", "prize", "bonus", "free",
+              "loan", "loans", "payday", "ads", "adserver", "banner", "click", "popup", "track", "tracker", "tracking",
+              "spam", "farm", "crack", "cracked", "keygen", "serial", "torrent")
 SOFT_HITS = 2
 #: Verdicts by host and path; a rule holds for subdomains, and the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
