@@ -7,7 +7,7 @@ one hash are told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.stored import stored
@@ -45,9 +45,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    gone = exact_duplicates(docs, keep=keep).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text, with all its columns: the one with the smallest (or "largest") id.
+
+    A null text counts as empty and leaves as such.  A row without an id stays
+    only if no row with its text has one; of repeated rows one stays.  Tasks
+    drop their own duplicates before the shuffle, so a text that fills a large
+    share of the table doesn't travel.
+    """
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    first = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
+    equal = Window.partitionBy(F.unhex(F.md5("text")), "text").orderBy(first)  # the hash decides most comparisons
+    return (docs.withColumn("text", F.coalesce("text", F.lit("")))
+            .select("*", F.row_number().over(equal).alias("_copy_no")).where("_copy_no = 1").select(*docs.columns))
 
 
 def run_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

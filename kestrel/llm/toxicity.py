@@ -8,7 +8,7 @@ small table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +22,17 @@ from kestrel.sources.files import read_table
 FEATURE_BITS = 20
 #: Words are runs of letters, digits and bytes beyond ASCII, so punctuation and markup don't hide a word.
 _WORD_BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: Log-odds of a text before anything is learned: what isn't known to be toxic counts as clean.
+PRIOR = -0.25
 _SECOND, _SKIPPED = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
 @dataclass
 class Ftrl:
-    """FTRL-proximal settings: learning rate, its smoothing, and the L1 and L2 penalties."""
+    """FTRL-proximal settings: learning rate, its smoothing, and the L1 and L2 penalties.
+
+    The last weight is the bias, which has no L1 penalty and begins at `PRIOR`.
+    """
 
     alpha: float = 1.0
     beta: float = 1.0
@@ -36,12 +41,15 @@ class Ftrl:
     epochs: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(z) * self.l1 - z
-        return np.where(np.abs(z) <= self.l1, 0.0, shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2))
+        l1 = np.full(len(z), self.l1)
+        l1[-1] = 0.0
+        shrunk = np.sign(z) * l1 - z
+        return np.where(np.abs(z) <= l1, 0.0, shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2))
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """One weight per cell; the last is the bias."""
         z, n = np.zeros((1 << FEATURE_BITS) + 1), np.zeros((1 << FEATURE_BITS) + 1)
+        z[-1] = -PRIOR * (self.beta / self.alpha + self.l2)
         for _ in range(self.epochs):
             for cells, y in zip(rows, labels, strict=True):
                 w = self.weights(z[cells], n[cells])
@@ -90,7 +98,8 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column, max_examples: int
 
     Training reads at most ``max_examples`` texts, drawn evenly by a hash of
     their id, in one task.  Rows whose id or label is null teach nothing; a null
-    text counts as empty.  Without labelled rows all scores are one half.
+    text counts as empty.  Without labelled rows nothing is learned, and every
+    text has the same score below one half.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & allowed)
              .select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(max_examples))
@@ -100,21 +109,22 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column, max_examples: int
     return learned["cell"].to_numpy(np.int64), learned["weight"].to_numpy(np.float64)
 
 
-def _scorer(cells: np.ndarray, weights: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((1 << FEATURE_BITS) + 1)
-        table[cells] = weights
-        hasher = WordHasher(_WORD_BREAKS)
-        for batch in batches:
-            sums = np.full(len(batch), table[-1])
-            for at, _, row, cell in _cells(batch.column(1), hasher):
-                used = table[cell] != 0
-                distinct = np.unique((row[used] << FEATURE_BITS) | cell[used])
-                np.add.at(sums, at + (distinct >> FEATURE_BITS), table[distinct & ((1 << FEATURE_BITS) - 1)])
-            scores = 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
+def _scorer(cells: np.ndarray, weights: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+    """Maps texts to scores; a null counts as empty."""
+    table = np.zeros((1 << FEATURE_BITS) + 1)
+    table[-1] = PRIOR
+    table[cells] = weights
+    hasher = WordHasher(_WORD_BREAKS)
 
-    return run
+    def score(texts: pa.Array) -> np.ndarray:
+        sums = np.full(len(texts), table[-1])
+        for at, _, row, cell in _cells(texts, hasher):
+            used = table[cell] != 0
+            distinct = np.unique((row[used] << FEATURE_BITS) | cell[used])
+            np.add.at(sums, at + (distinct >> FEATURE_BITS), table[distinct & ((1 << FEATURE_BITS) - 1)])
+        return 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
+
+    return score
 
 
 def held_out(doc_id: Column) -> Column:
@@ -131,15 +141,31 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 20_0
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     cells, weights = train(texts, labels, ~held_out(F.col("doc_id")), max_examples)
-    scored = texts.mapInArrow(_scorer(cells, weights), "doc_id long, score double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(cells, weights)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(batch.column(1)))], names=["doc_id", "score"])
+
+    scored = texts.mapInArrow(run, "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be toxic; all columns stay."""
-    toxic = toxicity_scores(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+def drop_toxic(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
+    """``docs`` without the rows predicted to be toxic; all columns stay.
+
+    Rows are judged one by one by their text alone, so rows without an id and
+    repeated rows need no special care, and nothing is shuffled after training.
+    """
+    cells, weights = train(docs, labels, ~held_out(F.col("doc_id")), max_examples)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(cells, weights)
+        for batch in batches:
+            yield batch.filter(pa.array(score(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def run_toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
