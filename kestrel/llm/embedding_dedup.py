@@ -19,8 +19,9 @@ from kestrel.llm.hnsw import BATCH, NEIGHBOURS, Hnsw
 from kestrel.operators.stored import stored
 from kestrel.sources.files import read_table
 
-#: Parts to deal vectors into, and the most vectors that a part should hold.
-PARTS, PART_ROWS = 8, 1_000_000
+#: Least number of parts to deal vectors into, and the most components that a part's vectors
+#: should hold together: 512 MB in double precision, whatever the length of a vector.
+PARTS, PART_COMPONENTS = 8, 1 << 26
 FIRST_BEAM = 32
 #: Vectors that each step of a walk looks at.
 LINKS = 2 * NEIGHBOURS
@@ -131,7 +132,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     # Equal vectors are searched once, with their number.
     distinct = stored(rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
                       "distinct-vectors")
-    parts = max(PARTS, -(-distinct.count() // PART_ROWS))
+    components = distinct.agg(F.sum(F.size("embedding"))).first()[0] or 0
+    parts = max(PARTS, -(-components // PART_COMPONENTS))
     dealt = distinct.select(F.pmod(F.xxhash64("first_id"), F.lit(parts)).cast("int").alias("part"), F.size("embedding").alias("dims"),
                             F.col("first_id").alias("vec_id"), "copies", "embedding")
     element = distinct.schema["embedding"].dataType.simpleString()
