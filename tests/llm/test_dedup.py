@@ -69,7 +69,7 @@ def test_exact_duplicates_match_grouping_by_text(spark, keep, choose):
     got = {r.doc_id: tuple(r)[1:] for r in exact_duplicates(docs, keep=keep).collect()}
     assert got == {i: (choose(g), len(g), i == choose(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
     left = drop_exact_duplicates(docs, keep)
-    assert left.columns == docs.columns and left.count() == len(groups)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(map(choose, groups.values()))
 
 
 def test_near_duplicate_vectors_match_all_pairs(spark):
