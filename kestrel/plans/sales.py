@@ -24,6 +24,7 @@ from kestrel.functions.geomean import SQL_ARGUMENTS, geometric_mean, register_ge
 from kestrel.functions.numbers import double_value, int_value
 from kestrel.operators.ranking import top_n_per_group
 from kestrel.operators.sizing import bounded_broadcast
+from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table
@@ -113,6 +114,26 @@ def top_items_per_year(tables: SalesTables, n: int = 5) -> DataFrame:
     return top.select("theyear", F.col("rank").cast("int").alias("rank"), "itemid", "revenue")
 
 
+def bought_together(details: DataFrame, n: int = 5) -> DataFrame:
+    """For every item the ``n`` items most often in the same order, for recommendations.
+
+    An order holds an item once, however many lines name it.  confidence is the
+    share of the item's orders that hold the companion too; lift divides it by
+    the companion's share of all orders.
+    """
+    baskets = stored(details.select("ordernumber", "itemid").distinct(), "baskets")
+    total = baskets.select("ordernumber").distinct().count()
+    sizes = baskets.groupBy("itemid").agg(F.count(F.lit(1)).alias("orders"))
+    others = baskets.withColumnRenamed("itemid", "companion")
+    pairs = (baskets.join(others, "ordernumber").where("itemid != companion")
+             .groupBy("itemid", "companion").agg(F.count(F.lit(1)).alias("orders_together")))
+    top = top_n_per_group(pairs, ["itemid"], [F.col("orders_together").desc(), F.col("companion").asc()], n, "rank")
+    confidence = F.col("orders_together") / F.col("orders")
+    return (top.join(sizes, "itemid").join(sizes.toDF("companion", "companion_orders"), "companion")
+            .select("itemid", "rank", "companion", "orders_together", confidence.alias("confidence"),
+                    (confidence / (F.col("companion_orders") / total)).alias("lift")))
+
+
 SALES_LINE_COLUMNS = ["ordernumber", "locationid", "dateid", "theyear", "month", "quarter",
                       "weekday", "rownum", "itemid", "number", "price", "amount"]
 
@@ -166,6 +187,10 @@ def run_top_items_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_items_per_year(_tables(spark, base_dir))
 
 
+def run_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bought_together(parse_details(read_table(spark, base_dir, "stock_details")).valid)
+
+
 def run_left_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     dated = _tables(spark, base_dir).dated_headers("left")
     return dated.select("ordernumber", "locationid", "dateid", "theyear", "quarter")

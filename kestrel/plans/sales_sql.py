@@ -104,3 +104,15 @@ problems AS (
   UNION SELECT ordernumber, 'repeated_detail' FROM repeated_lines)
 SELECT ordernumber, problem, coalesce(amount, 0.0) AS amount FROM problems LEFT JOIN per_order USING (ordernumber)
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH {SALES_CTE},
+baskets AS (SELECT DISTINCT ordernumber, itemid FROM details),
+sizes AS (SELECT itemid, count(*) AS orders FROM baskets GROUP BY itemid),
+pairs AS (SELECT a.itemid, b.itemid AS companion, count(*) AS orders_together
+          FROM baskets a JOIN baskets b ON a.ordernumber = b.ordernumber AND a.itemid <> b.itemid GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY itemid ORDER BY orders_together DESC, companion) AS INTEGER) AS rank FROM pairs)
+SELECT r.itemid, rank, companion, orders_together, orders_together / i.orders AS confidence,
+       orders_together / i.orders / (c.orders / (SELECT count(DISTINCT ordernumber) FROM baskets)) AS lift
+FROM ranked r JOIN sizes i ON r.itemid = i.itemid JOIN sizes c ON r.companion = c.itemid WHERE rank <= 5
+"""

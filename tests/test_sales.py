@@ -48,6 +48,7 @@ def test_geometric_mean_rules(spark, values, expected):
     (s.run_quarterly_sales_by_location, sql.QUARTERLY_SALES_BY_LOCATION_SQL),
     (s.run_sales_by_weekday, sql.SALES_BY_WEEKDAY_SQL),
     (s.run_top_items_per_year, sql.TOP_ITEMS_PER_YEAR_SQL),
+    (s.run_bought_together, sql.BOUGHT_TOGETHER_SQL),
     (s.run_left_enrich, sql.LEFT_ENRICHED_HEADERS_SQL),
     (s.run_inner_enrich, sql.INNER_ENRICHED_HEADERS_SQL),
     (s.run_sales_reconciliation, sql.SALES_RECONCILIATION_SQL),
