@@ -1,7 +1,7 @@
 """Licence detection by canonical digests.
 
-DataFrame functions only.  Case, punctuation, copyright lines and equivalent
-spellings are normalised away; the digest of the whole normalised text is then
+DataFrame functions only.  Case, punctuation, copyright lines, item numbers and
+equivalent spellings are normalised away; the digest of the whole normalised text is then
 looked up among those of known licences.
 """
 
@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from kestrel.llm.license_texts import LICENSE_TEXTS
 from kestrel.sources.files import read_table
 
-#: Lines that name a holder or reserve rights; they differ between copies of one licence.
-COPYRIGHT_LINE = r"(?im)^[ \t#*/;.-]*+(copyright\b(?! notice)|\(c\)|©|all rights reserved)[^\n]*"
+#: Lines that name a holder or reserve rights; they differ between copies of one licence.  Sentences about copyright stay.
+COPYRIGHT_LINE = (r"(?im)^[ \t#*/;.-]*+(copyright\b(?=[ \t:]*+(\(c\)|©|[0-9<\[{]|by\b|(?-i:[A-Z])))"
+                  r"(?![ \t]++(notice|holder|owner|licen[cs]e|law|disclaimer|interest)s?\b)"
+                  r"|\(c\)(?![ \t]++you must\b)|©|all rights reserved)[^\n]*")
+#: Numbers and letters of list items; some copies have other bullets.
+ITEM_NUMBER = r"(?m)^[ \t#*/;>-]*+\(?([0-9]{1,2}(\.[0-9]{1,2})*+|[A-Za-z]|[ivx]{2,4})[.)]++(?=[ \t])"
 #: White space and punctuation, Latin, general and CJK, but no line feed.
 PUNCTUATION = r"[\x00-\x09\x0B-/:-`{-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2000-\u206F\u3000-\u303F]+"
 #: Spellings of one word, and the one that stands for all.
@@ -24,9 +28,9 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in lower case without copyright lines and punctuation; line breaks stay."""
+    """The text in lower case without copyright lines, item numbers and punctuation; line breaks stay."""
     plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), COPYRIGHT_LINE, "")
-    return F.regexp_replace(F.lower(plain), PUNCTUATION, " ")
+    return F.regexp_replace(F.lower(F.regexp_replace(plain, ITEM_NUMBER, "")), PUNCTUATION, " ")
 
 
 def canonical_digest(text: Column) -> Column:
@@ -39,7 +43,8 @@ def canonical_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
     """(digest, license), one row per known text."""
-    known = spark.createDataFrame(texts, "license string, text string")
+    in_one_line = [(name, " ".join(text.split())) for name, text in texts]  # there, item numbers stay
+    known = spark.createDataFrame([*texts, *in_one_line], "license string, text string")
     return known.select(canonical_digest(canonical_lines(F.col("text"))).alias("digest"), "license").dropDuplicates(["digest"])
 
 
