@@ -2,12 +2,15 @@
 
 An Aho-Corasick automaton finds all vocabulary terms of a URL in one pass; a hit
 counts only where the term stands alone between other characters than letters
-and digits.  One strict term, or several distinct soft terms, block a URL.
+and digits.  One strict term anywhere in a URL blocks it, and so do several
+distinct soft terms before its query, which often holds words of mere tracking.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -71,7 +74,9 @@ class UrlJudge:
     def judge(self, url: str | None) -> tuple[str, str, str | None, str, int, int]:
         host, path = split_url(url)
         rule, verdict = self.rule(host, path)
-        strict, soft = self.hits((host + path).lower())
+        strict, _ = self.hits(unquote(url or "").lower())
+        page = host + path or re.split("[?#]", url or "", maxsplit=1)[0]
+        _, soft = self.hits(unquote(page).lower())
         return host, path, rule, verdict or ("block" if strict or soft >= self.soft_hits else "allow"), strict, soft
 
 
@@ -79,7 +84,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, strict: Seque
                soft: Sequence[str] = SOFT_TERMS, soft_hits: int = SOFT_HITS) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, strict_hits, soft_hits.
 
-    A null URL or one without ``://`` has an empty host and path and is allowed.
+    A null URL is allowed.  One without ``://`` has an empty host and path, so
+    that only the vocabulary judges it.  Terms may be percent-encoded.
     ``rule`` is null where the vocabulary decided.  Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
