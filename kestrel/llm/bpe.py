@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from kestrel.sources.files import read_table
@@ -176,6 +177,28 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
+def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, tokens) for every row: how many ids its text has, 0 for a null one.  Other columns are ignored."""
+    bpe = WordBpe.load(tokenizer_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known = Encoder(bpe), {}
+        for batch in batches:
+            counts = []
+            for chunk in _chunks(batch.column(1).fill_null("").to_pylist()):
+                # No token reaches across white space, so the parts of a text can be counted apart.
+                parts = [t.replace("\n", " ").split(" ") for t in chunk]
+                if len(known) > KNOWN_WORDS:
+                    known = {}
+                new = list({p for text in parts for p in text} - known.keys())
+                known |= {p: sum(map(len, words)) for p, words in zip(new, encoder.encode(new), strict=True)}
+                counts += [sum(map(known.__getitem__, text)) for text in parts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], names=["doc_id", "tokens"])
+
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, tokens int")
+
+
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, text) for every row of (doc_id, ids): the tokens joined by a space, word ends visible."""
     bpe = WordBpe.load(tokenizer_path)

@@ -7,10 +7,13 @@ batches are filled up to a budget of tokens.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.bpe import WORD_FILE, count_tokens
 from kestrel.operators.stored import stored
 from kestrel.sources.files import read_table
 
@@ -46,10 +49,11 @@ def _by_bucket(bucket: Column, values: dict[int, int]) -> Column:
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_length: int = 2048,
-         buckets: int = 8, batch_tokens: int = 65536) -> DataFrame:
+         buckets: int = 8, batch_tokens: int = 65536, tokenizer_path: str | None = None) -> DataFrame:
     """One row per piece: doc_id, piece, start, n_tokens, bucket_length, batch_no, slot.
 
-    A token is a run of characters other than white space.  A document longer
+    Tokens are those of the tokenizer file, by default the one in
+    $TOKENIZER_DIR that encodes the documents.  A document longer
     than ``max_length`` is cut into consecutive pieces, so every token is in
     exactly one piece; ``start`` is the piece's first token.  A batch holds
     pieces of one bucket, each padded to ``bucket_length``, and never more than
@@ -60,11 +64,11 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_le
     """
     if batch_tokens < max_length:
         raise ValueError("a batch must have room for one piece of max_length tokens")
-    words = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).alias("words"))
-    last = F.greatest(F.lit(0), F.ceil(F.col("words") / max_length).cast("int") - 1)
+    counted = count_tokens(docs, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE), id_col, text_col)
+    last = F.greatest(F.lit(0), F.ceil(F.col("tokens") / max_length).cast("int") - 1)
     start = F.col("piece") * max_length
-    pieces = (words.select("doc_id", "words", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
-              .select("doc_id", "piece", start.alias("start"), F.least(F.lit(max_length), F.col("words") - start).alias("n_tokens"),
+    pieces = (counted.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
+              .select("doc_id", "piece", start.alias("start"), F.least(F.lit(max_length), F.col("tokens") - start).alias("n_tokens"),
                       F.monotonically_increasing_id().alias("row_id")))
     pieces = stored(pieces, "pieces")
     histogram = (pieces.where("n_tokens > 0").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n"))
