@@ -3,12 +3,14 @@
 Markup is stripped so that each block of text becomes a line and each removed
 element a gap of empty lines.  The lengths of the text lines are summed over a
 sliding window: where the sum surges the main text begins, where it dives to
-nothing it ends, and all text between stays.
+nothing it ends, and all text between stays.  Headings and whole sentences next
+to it stay too.  On pages that mark their article, all of its text stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,6 +24,10 @@ from kestrel.sources.files import read_table
 WINDOW = 3
 #: Characters in a window that make a surge, on pages that don't mark their article.
 SURGE = 80
+#: Empty lines at most between the main run and a heading or sentence that belongs to it.
+NEAR = 2 * WINDOW + 1
+_SENTENCE_ENDS = tuple(".!?…:\"'”’»)。！？")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: The rest of a tag: quotes count only after an equals sign, and nothing is matched twice, so broken markup costs no more than sound markup.
 _ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+"
 _MARKUP = re.compile(
@@ -42,8 +48,10 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
-def text_lines(html: str) -> tuple[list[str], bool]:
-    """(lines, marked): the page's blocks of text and the gaps between them.
+def text_lines(html: str) -> tuple[list[str], set[int], bool]:
+    """(lines, joining, marked): the page's blocks of text and the gaps between them.
+
+    ``joining`` numbers the lines that are headings or whole sentences, not links.
 
     When the page marks its article, text outside of it becomes gaps.
     """
@@ -52,14 +60,21 @@ def text_lines(html: str) -> tuple[list[str], bool]:
     main = next((t for t in ("article", "main") if t in articles), None)
     lines, text, at = [], [], 0
     aside, depth, inside, begun = None, 0, 0, False
-
-    def end_line() -> None:
-        lines.append(" ".join(unescape("".join(text)).split()))
+    joining, in_link, linked = set(), False, 0
+
+    def end_line(heading: bool = False) -> None:
+        nonlocal linked
+        line = " ".join(unescape("".join(text)).split())
+        if 2 * linked < len(line) and (heading or line.endswith(_SENTENCE_ENDS)):
+            joining.add(len(lines))
+        lines.append(line)
         text.clear()
+        linked = 0
 
     for m in _MARKUP.finditer(html):
         if aside is None and (inside or main is None):
             text.append(html[at:m.start()])
+            linked += in_link * (m.start() - at)
         at = m.end()
         close, tag = m[2], (m[3] or "").lower()
         if not tag:  # a comment, a declaration or an element without text
@@ -83,17 +98,19 @@ def text_lines(html: str) -> tuple[list[str], bool]:
             aside, depth = tag, 1
         elif tag == "br":
             text.append(" ")
+        elif tag == "a":
+            in_link = not close
         elif tag not in _INLINE:
-            end_line()
+            end_line(bool(close) and tag in _HEADINGS)
     if aside is None and (inside or main is None):
         text.append(html[at:])
     end_line()
-    return lines, main is not None
+    return lines, joining, main is not None
 
 
 def main_text(html: str | None) -> str:
     """The main text, one line per block."""
-    lines, marked = text_lines(html or "")
+    lines, joining, marked = text_lines(html or "")
     lengths = np.array([0] * WINDOW + [len(x) for x in lines] + [0] * WINDOW)
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64), "valid")  # sums[i]: the window that begins at line i - WINDOW
     surges = np.flatnonzero(sums >= (1 if marked else min(SURGE, max(1, sums.max()))))
@@ -102,7 +119,13 @@ def main_text(html: str | None) -> str:
     quiet = np.flatnonzero(sums == 0)
     begin = quiet[np.searchsorted(quiet, surges[0]) - 1]
     end = quiet[np.searchsorted(quiet, surges[-1])]
-    return "\n".join(x for x in lines[begin:end] if x)
+    filled = [i for i, x in enumerate(lines) if x]
+    first, last = bisect_left(filled, begin), bisect_left(filled, end) - 1
+    while first > 0 and filled[first - 1] in joining and filled[first] - filled[first - 1] <= NEAR + 1:
+        first -= 1
+    while last + 1 < len(filled) and filled[last + 1] in joining and filled[last + 1] - filled[last] <= NEAR + 1:
+        last += 1
+    return "\n".join(lines[i] for i in filled[first:last + 1])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
