@@ -39,6 +39,10 @@ _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "bu
 _ASIDE_NAMES = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>=]*(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|sidebar|breadcrumbs?|cookies?|consent"
     r"|notices?|popup|modal|comments?|replies|disqus|share|social|related|newsletter|subscribe|footer|masthead|contentinfo|complementary)(?![a-z])", re.I)
+_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Words that may stand beside an aside's name in one token, as in related-posts; others make it a topic, as in related-work.
+_PARTS = set("container wrapper wrap box block bar button buttons link links list item items icon icons widget section area panel form slot unit post posts "
+             "article articles stories content inner thread signup top bottom left right main site page entry js wp".split())
 #: Readers' comments and cards of other articles are often marked as articles themselves.
 _SIDE_ARTICLES = re.compile(r"(?:class|id)\s*=\s*[\"']?[^\"'>=]*(?<![a-z])(?:comments?|reply|replies|related|teaser|card|promo\w*|sponsor\w*)(?![a-z])", re.I)
 #: Elements that hold the whole page, whatever their class says about its layout.
@@ -48,6 +52,20 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's names make it an aside; in the article and for sections, a whole token must do so."""
+    if tag in _HEADINGS or not _ASIDE_NAMES.search(attributes):
+        return False
+    if not inside and tag != "section":
+        return True
+    for m in _NAMES.finditer(attributes):
+        for token in (m[1] or m[2] or m[3] or "").split():
+            others = [w for w in re.split("[-_]+", token.lower()) if not _ASIDE_NAMES.search(f"id={w}")]
+            if len(others) <= token.count("-") + token.count("_") and all(w in _PARTS or w.isdigit() or not w for w in others):
+                return True
+    return False
+
+
 def text_lines(html: str) -> tuple[list[str], set[int], bool]:
     """(lines, joining, marked): the page's blocks of text and the gaps between them.
 
@@ -92,7 +110,7 @@ def text_lines(html: str) -> tuple[list[str], set[int], bool]:
             inside, begun = max(0, inside + (-1 if close else 1)), True
         elif side_article or not close and tag not in _VOID and tag in closing and (
                 tag in _ASIDE_TAGS and not inside or tag in _ASIDE_TAGS - {"header"}
-                or tag not in _WHOLE_PAGE and _ASIDE_NAMES.search(m[4])):
+                or tag not in _WHOLE_PAGE and _is_aside(tag, m[4], inside > 0)):
             end_line()
             lines += [""] * WINDOW
             aside, depth = tag, 1
