@@ -30,7 +30,7 @@ KNOWN_WORDS = 200_000
 CHUNK_CHARS = 1 << 20
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The character that stands for each byte: printable ones for themselves, the others from U+0100 on."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in own]
@@ -93,7 +93,7 @@ class WordBpe:
         """The ids of each word; characters outside the vocabulary give none."""
         if not hasattr(self, "symbol_ids"):
             ids = {t: i for i, t in enumerate(self.tokens)}
-            self.symbol_ids = np.array([[ids.get(c, -1), ids.get(c + self.suffix, -1)] for c in _byte_symbols()])
+            self.symbol_ids = np.array([[ids.get(c, -1), ids.get(c + self.suffix, -1)] for c in byte_symbols()])
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.array([len(c) for c in coded], dtype=np.int64)
         data = np.frombuffer(b"".join(coded), dtype=np.uint8)
