@@ -27,8 +27,8 @@ from kestrel.operators.stored import stored
 from kestrel.sources.files import read_table
 
 #: Words with vectors of their own, at most.
-VOCABULARY = 2047
-WIDTH = 24
+VOCABULARY = 1023
+WIDTH = 16
 #: Key of the token that ends every text; words have their 64-bit hash.
 END = 0
 
@@ -103,60 +103,71 @@ class Training:
 
 
 class LogBilinear:
-    """One row of weights for each id: a vector as context one and two places back, one as the next word, and a bias."""
+    """Three vectors for each id, in rows: as the word before, as the one before that, and as the next word.
+
+    The last entry of a next word's vector is its bias; those of a context add up to 1.
+    """
 
     def __init__(self, weights: np.ndarray) -> None:
-        self.weights = weights.astype(np.float32)
-        width = (weights.shape[1] - 1) // 3
-        self.first, self.second, self.next = (self.weights[:, i * width:(i + 1) * width] for i in range(3))
-        self.bias = self.weights[:, -1]
+        self.weights = np.ascontiguousarray(weights, dtype=np.float32)
+        self.first, self.second, self.next = self.weights
 
     @classmethod
     def start(cls, share: np.ndarray, width: int = WIDTH) -> LogBilinear:
         """Small random vectors, and biases by which the model begins with each word's share."""
-        weights = np.random.default_rng(11).standard_normal((len(share), 3 * width + 1)) * 0.1
-        weights[:, -1] = np.log(share)
+        weights = np.random.default_rng(11).standard_normal((3, len(share), width + 1)) * 0.1
+        weights[0, :, -1], weights[1, :, -1], weights[2, :, -1] = 1, 0, np.log(share)
         return cls(weights)
 
     def train(self, ids: np.ndarray, first: np.ndarray, second: np.ndarray, squares: np.ndarray, share: np.ndarray,
               settings: Training, random: np.random.Generator) -> None:
         """One pass over tokens and their contexts; all tokens of a step share its noise words."""
-        width = self.first.shape[1]
-        cumulated, log_share = np.cumsum(share), np.log(share).astype(np.float32)
+        cumulated, expected = np.cumsum(share), (np.log(share) + np.log(settings.noise)).astype(np.float32)
         order = random.permutation(len(ids))
-        for step in np.array_split(order, -(-len(order) // settings.batch)):
-            w, a, b = ids[step], first[step], second[step]
+        ids, first, second = (np.take(x, order) for x in (ids, first, second))
+        for at in range(0, len(ids), settings.batch):
+            w, a, b = (x[at:at + settings.batch] for x in (ids, first, second))
             noise = np.minimum(np.searchsorted(cumulated, random.random(settings.noise)), len(share) - 1)
-            context, target, drawn = self.first[a] + self.second[b], self.next[w], self.next[noise]
-            # The odds that a word is from the corpus rather than noise, of which there are as many words as draws.
-            log_draws = np.float32(np.log(settings.noise))
-            own = _sigmoid(np.einsum("ij,ij->i", context, target) + self.bias[w] - log_share[w] - log_draws) - 1
-            false = _sigmoid(context @ drawn.T + (self.bias[noise] - log_share[noise] - log_draws))
-            to_context = own[:, None] * target + false @ drawn
-            rows = np.concatenate([w, noise])
-            to_next = np.concatenate([own[:, None] * context, false.T @ context])
-            to_bias = np.concatenate([own, false.sum(axis=0)])[:, None]
-            for at, gradient, columns in ((a, to_context, slice(0, width)), (b, to_context, slice(width, 2 * width)),
-                                          (rows, np.hstack([to_next, to_bias]), slice(2 * width, None))):
-                by_row = np.argsort(at, kind="stable")
-                starts = np.flatnonzero(np.diff(at[by_row], prepend=-1))
-                total, row = np.add.reduceat(gradient[by_row], starts, axis=0), at[by_row][starts]
-                squares[row, columns] += total * total
-                self.weights[row, columns] -= settings.rate * total / np.sqrt(squares[row, columns])
+            context = np.take(self.first, a, axis=0) + np.take(self.second, b, axis=0)
+            target, drawn = np.take(self.next, w, axis=0), self.next[noise]
+            # How likely each word seems to be from the corpus rather than noise; the difference from the truth is the slope.
+            own = _sigmoid(np.einsum("ij,ij->i", context, target) - expected[w])[:, None] - 1
+            false = _sigmoid(context @ drawn.T - expected[noise])
+            to_context = own * target + false @ drawn
+            to_context[:, -1] = 0
+            slopes = np.stack([_sum_by_row(a, to_context, len(share)), _sum_by_row(b, to_context, len(share)),
+                               _sum_by_row(np.concatenate([w, noise]), np.concatenate([own * context, false.T @ context]), len(share))])
+            squares += slopes * slopes
+            self.weights -= settings.rate * slopes / np.sqrt(squares)
 
     def log_normalisers(self) -> np.ndarray:
         """For every pair of context ids the logarithm of the summed exponentiated scores of all words."""
-        first = (self.first @ self.next.T + self.bias).astype(np.float64)
-        second = (self.second @ self.next.T).astype(np.float64)
+        first, second = ((x @ self.next.T).astype(np.float64) for x in (self.first, self.second))
         tops = [x.max(axis=1, keepdims=True) for x in (first, second)]
         return (np.log(np.exp(first - tops[0]) @ np.exp(second - tops[1]).T) + tops[0] + tops[1].T).astype(np.float32)
 
     def log_probabilities(self, ids: np.ndarray, first: np.ndarray, second: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", self.first[first] + self.second[second], self.next[ids]) + self.bias[ids] - normalisers[first, second]
+        context = np.take(self.first, first, axis=0) + np.take(self.second, second, axis=0)
+        return np.einsum("ij,ij->i", context, np.take(self.next, ids, axis=0)) - normalisers[first, second]
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """A table of n rows with each row's values added up."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    table = np.zeros((n, values.shape[1]), dtype=np.float32)
+    table[rows[starts]] = np.add.reduceat(np.take(values, order, axis=0), starts, axis=0)
+    return table
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """In place, without overflow: the logistic function is half a hyperbolic tangent."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 def fit(texts: DataFrame, vocabulary: Vocabulary, settings: Training = Training()) -> LogBilinear:
@@ -166,7 +177,8 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, settings: Training = Training(
     by how often it met each word, so that its share of the work is its weight.
     """
     model, share = LogBilinear.start(vocabulary.share), vocabulary.share
-    columns = [f"w{i}" for i in range(model.weights.shape[1])]
+    shape = model.weights.shape
+    columns = [f"w{i}" for i in range(3 * shape[2])]
     schema = f"id int, n double, {', '.join(f'{c} float' for c in columns)}"
     for turn in range(settings.rounds):
         start = model.weights
@@ -180,14 +192,14 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, settings: Training = Training(
                     mine.train(ids, *vocabulary.contexts(ids, bounds), squares, share, settings, random)
                     met += np.bincount(ids, minlength=len(share))
             if met.any():
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(share)), pa.int32()), pa.array(met + 1e-3), *map(pa.array, mine.weights.T)],
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(share)), pa.int32()), pa.array(met + 1e-3), *map(pa.array, np.hstack(mine.weights).T)],
                                                  names=["id", "n", *columns])
 
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn).select("text").mapInArrow(run, schema)
         means = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns]
         averaged = part.groupBy("id").agg(*means).toPandas().sort_values("id")  # one row for each id
         if len(averaged):
-            model = LogBilinear(averaged[columns].to_numpy())
+            model = LogBilinear(np.stack(np.hsplit(averaged[columns].to_numpy(), 3)))
     return model
 
 

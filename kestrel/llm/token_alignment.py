@@ -67,10 +67,14 @@ class ByteTokens:
             self.bytes[i] = token
         self.fast = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, parts: list[str]) -> list[int]:
-        """The ids of all parts in a row; either all or none of them have unusual characters."""
-        text = "".join(parts)
-        return self.library.encode(text, add_special_tokens=False).ids if _UNUSUAL.search(parts[0]) else self.fast.encode_ordinary(text)
+    def encode(self, parts: list[str]) -> np.ndarray:
+        """The ids of all parts in a row, each after a space; either all or none of them have unusual characters.
+
+        Every byte has a token, so the tokens spell any text.
+        """
+        text = f" {' '.join(parts)}"
+        ids = self.library.encode(text, add_special_tokens=False).ids if _UNUSUAL.search(parts[0]) else self.fast.encode_ordinary(text)
+        return np.array(ids, dtype=np.int64)
 
 
 class PieceTokens:
@@ -81,29 +85,30 @@ class PieceTokens:
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in enumerate(pieces)]
 
-    def encode(self, parts: list[str]) -> list[int]:
-        """The ids of all parts in a row."""
+    def encode(self, parts: list[str]) -> tuple[list[np.ndarray], list[str]]:
+        """(ids in a row, the parts they are of), leaving out parts that the tokens don't spell."""
         # Short runs are encoded fastest.  A letter goes first, because a lone space would be lost at the start.
-        runs = ["a" + "".join(parts[i:i + 128]) for i in range(0, len(parts), 128)]
-        return [i for ids in self.library.encode(runs, num_threads=1) for i in ids[1:]]
+        runs = [f"a {' '.join(parts[i:i + 128])}" for i in range(0, len(parts), 128)]
+        found = self.library.encode(runs, num_threads=1)
+        ids, spelled = [], []
+        for i, (run, tokens) in enumerate(zip(runs, found, strict=True)):
+            part = parts[i * 128:(i + 1) * 128]
+            if b"".join(map(self.bytes.__getitem__, tokens)) == f" {run}".encode("utf-8"):
+                ids.append(np.array(tokens[1:], dtype=np.int64))
+                spelled += part
+            elif len(part) > 1:
+                for half in (part[:len(part) // 2], part[len(part) // 2:]):
+                    more, those = self.encode(half)
+                    ids += more
+                    spelled += those
+        return ids, spelled
 
 
 def split_parts(text: str) -> list[str]:
-    """A text that begins with a space, cut before each space that follows a character other than white space."""
-    if _SPACE_AFTER_SPACE.search(text):
-        return _PART.findall(text)
-    return [f" {part}" for part in text[1:].split(" ")]
-
-
-def _encode_parts(tokens: ByteTokens | PieceTokens, parts: list[str]) -> tuple[list[int], list[bool]]:
-    """(ids of all parts in a row, whether each part's tokens spell it); parts that theirs don't spell have none."""
-    ids = tokens.encode(parts)
-    if b"".join(map(tokens.bytes.__getitem__, ids)) == "".join(parts).encode("utf-8"):
-        return ids, [True] * len(parts)
-    if len(parts) == 1:
-        return [], [False]
-    (left, a), (right, b) = (_encode_parts(tokens, half) for half in (parts[:len(parts) // 2], parts[len(parts) // 2:]))
-    return left + right, a + b
+    """A text cut at each space that begins it or follows a character other than white space."""
+    if text[0] == " " or _SPACE_AFTER_SPACE.search(text):
+        return [part[1:] for part in _PART.findall(f" {text}")]
+    return text.split(" ")
 
 
 # ---------------------------------------------------------------- alignment of a batch
@@ -117,12 +122,13 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of overlapping tokens as (a, b, a_end, b_end), from frames (document, start, end) in order."""
-    a, b = (side.rename(columns={"end": f"{name}_end"}).assign(**{name: np.arange(len(side))}) for name, side in (("a", a), ("b", b)))
-    forth = pd.merge_asof(a, b.assign(other=b["start"]), on="start", by="document")
-    back = pd.merge_asof(b, a.assign(other=a["start"]), on="start", by="document")
-    return pd.concat([forth, back[back["start"] != back["other"]]])[["a", "b", "a_end", "b_end"]]  # equal starts are in both
+def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs of overlapping tokens, from frames (document, start) of adjoining tokens in order of their start."""
+    at_a, at_b = np.arange(len(a)), np.arange(len(b))
+    forth = pd.merge_asof(a, b.assign(b=at_b), on="start", by="document")["b"].to_numpy()
+    back = pd.merge_asof(b, a.assign(a=at_a), on="start", by="document")["a"].to_numpy()
+    later = a["start"].to_numpy()[back] != b["start"].to_numpy()  # equal starts are found both ways
+    return np.concatenate([at_a, back[later]]), np.concatenate([forth, at_b[later]])
 
 
 @dataclass
@@ -173,26 +179,23 @@ class Aligner:
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in side.bytes]) for side in (self.a, self.b))
 
     def align(self, texts: list[str | None]) -> Alignment:
-        """Null and empty texts, and those that the tokens of either side don't spell, have no tokens."""
+        """Null and empty texts, and those that the tokens of the second side don't spell, have no tokens."""
         numbers: defaultdict[str, int] = defaultdict()
         numbers.default_factory = numbers.__len__
-        coded = [list(map(numbers.__getitem__, split_parts(f" {t}"))) if t else [] for t in texts]
+        coded = [list(map(numbers.__getitem__, split_parts(t))) if t else [] for t in texts]
         parts, usual, unusual, last = list(numbers), [], [], []
         for part in parts:
-            if part[-1] in _SPACES:
-                last.append([part])  # ends its text; what follows another text's space would join it
+            if not part or part[-1] in _SPACES:
+                last.append([part])  # ends its text; the space before another part would join it
             elif "▁" not in part:  # which the piece tokenizer takes for a space
                 (unusual if _UNUSUAL.search(part) else usual).append(part)
-        a_ids, b_ids, sound = [], [], []
+        a_ids, b_ids, sound = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)], []
         for run in (usual, unusual, *last):
-            while run:
-                (a, a_fits), (b, b_fits) = _encode_parts(self.a, run), _encode_parts(self.b, run)
-                if all(a_fits) and all(b_fits):
-                    a_ids += a
-                    b_ids += b
-                    sound += run
-                    break
-                run = [part for part, x, y in zip(run, a_fits, b_fits, strict=True) if x and y]
+            ids, spelled = self.b.encode(run)
+            if spelled:
+                a_ids.append(self.a.encode(spelled))
+                b_ids += ids
+                sound += spelled
 
         place = np.full(len(parts) + 1, -1)
         place[[numbers[part] for part in sound]] = np.arange(len(sound))
@@ -200,19 +203,23 @@ class Aligner:
         flat = place[np.fromiter(chain.from_iterable(coded), dtype=np.int64)]
         text = np.repeat(np.arange(len(texts)), sizes)
         spelled = np.bincount(text[flat < 0], minlength=len(texts)) == 0
-        return self._group(flat[spelled[text]], _offsets(sizes * spelled), np.array(a_ids, dtype=np.int64), np.array(b_ids, dtype=np.int64),
-                           np.array([len(part.encode("utf-8")) for part in sound], dtype=np.int64))
+        return self._group(flat[spelled[text]], _offsets(sizes * spelled), np.concatenate(a_ids), np.concatenate(b_ids),
+                           np.array([len(part.encode("utf-8")) + 1 for part in sound], dtype=np.int64))
 
     def _group(self, parts: np.ndarray, bounds: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray, part_sizes: np.ndarray) -> Alignment:
-        part_ends, sides = np.cumsum(part_sizes), []
+        part_ends, sides, ends = np.cumsum(part_sizes), [], []
         for ids, sizes in ((a_ids, self.a_sizes), (b_ids, self.b_sizes)):
-            ends = np.cumsum(sizes[ids])
-            starts = ends - sizes[ids]
-            sides.append(pd.DataFrame({"document": np.searchsorted(part_ends, starts, "right"), "start": starts, "end": ends}))
-        pairs = overlaps(*sides)
-        group_ends = np.sort(pairs["a_end"].to_numpy()[(pairs["a_end"] == pairs["b_end"]).to_numpy()])
-        in_group = [np.bincount(np.searchsorted(group_ends, side["end"]), minlength=len(group_ends)) for side in sides]
-        return Alignment(parts, bounds, a_ids, b_ids, *in_group, np.diff(np.searchsorted(group_ends, np.concatenate([[0], part_ends]), "right")))
+            ends.append(np.cumsum(sizes[ids]))
+            starts = ends[-1] - sizes[ids]
+            begun = np.searchsorted(starts, part_ends - part_sizes)  # a part's first token begins with it
+            document = np.repeat(np.arange(len(part_ends)), np.diff(np.append(begun, len(ids))))
+            sides.append(pd.DataFrame({"document": document, "start": starts}))
+        a, b = overlaps(*sides)
+        together = ends[0][a] == ends[1][b]
+        last_a, last_b = np.sort(a[together]), np.sort(b[together])  # the tokens that end a group
+        group_ends = ends[0][last_a]
+        return Alignment(parts, bounds, a_ids, b_ids, np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1),
+                         np.diff(np.searchsorted(group_ends, part_ends, "right"), prepend=0))
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str | None]]]:

@@ -90,7 +90,7 @@ def test_counts_behind_the_scores_are_exact(spark, table_keys):
 
 def test_probabilities_add_up_to_one():
     random = np.random.default_rng(1)
-    model = LogBilinear(random.standard_normal((40, 3 * 6 + 1)))
+    model = LogBilinear(random.standard_normal((3, 40, 7)))
     normalisers, ids = model.log_normalisers(), np.arange(40)
     for a, b in ((0, 0), (3, 39), (17, 5)):
         chances = np.exp(model.log_probabilities(ids, np.full(40, a), np.full(40, b), normalisers))
