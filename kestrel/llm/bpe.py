@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from kestrel.sources.files import read_table
 WORD_FILE = "word_bpe_49k.json"
 #: Words whose encoding a task remembers; beyond that it starts afresh.
 KNOWN_WORDS = 200_000
+#: The same for parts of texts of which only the number of tokens is kept.
+KNOWN_PARTS = 500_000
 #: Characters of text encoded together.
 CHUNK_CHARS = 1 << 20
 
@@ -66,31 +69,36 @@ class WordBpe:
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merges the symbols of words of the given lengths until no known pair is left."""
-        word = np.repeat(np.arange(len(lengths)), lengths)
-        none = len(self.pair_keys)
+        word, none = np.repeat(np.arange(len(lengths)), lengths), len(self.pair_keys)
         done_words, done_symbols = [], []
+        ranks, made = np.full(len(word), none), np.zeros(len(word), dtype=np.int64)  # of the pair that begins at each symbol
+        touched = np.arange(len(word))
         while len(symbols):
-            keys = symbols[:-1] * len(self.tokens) + symbols[1:]
+            touched = touched[touched + 1 < len(word)]
+            touched = touched[word[touched] == word[touched + 1]]
+            keys = symbols[touched] * len(self.tokens) + symbols[touched + 1]
             at = np.minimum(np.searchsorted(self.pair_keys, keys), none - 1)
-            known = (self.pair_keys[at] == keys) & (word[:-1] == word[1:])
-            ranks = np.append(np.where(known, self.pair_ranks[at], none), none)
-            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            ranks[touched], made[touched] = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], none), self.pair_ids[at]
+
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
             sizes = np.diff(np.append(starts, len(word)))
-            lowest = np.minimum.reduceat(ranks, starts)
-            open_word = np.repeat(lowest < none, sizes)
-            done_words.append(word[~open_word])
-            done_symbols.append(symbols[~open_word])
-            hits = np.flatnonzero(open_word & (ranks == np.repeat(lowest, sizes)))
-            hits = hits[np.append(True, word[hits[1:]] != word[hits[:-1]])] if len(hits) else hits  # each word's first
-            symbols = symbols.copy()
-            symbols[hits] = self.pair_ids[at[hits]]
-            open_word[hits + 1] = False
-            word, symbols = word[open_word], symbols[open_word]
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
+            kept = lowest < none
+            done_words.append(word[~kept])
+            done_symbols.append(symbols[~kept])
+            hits = np.flatnonzero(kept & (ranks == lowest))
+            hits = hits[np.diff(word[hits], prepend=-1) != 0]  # each word's first
+            symbols[hits], ranks[hits] = made[hits], none
+            kept[hits + 1] = False
+            beside = (np.cumsum(kept) - 1)[hits]  # where the merged symbols are from now on
+            word, symbols, ranks, made = (x[kept] for x in (word, symbols, ranks, made))
+            touched = np.concatenate([beside[beside > 0] - 1, beside])  # only the pairs beside them are new
+            ranks[touched] = none
         word, symbols = np.concatenate([*done_words, word]), np.concatenate([*done_symbols, symbols])
         return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word; characters outside the vocabulary give none."""
+    def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids in a row, how many each word has); characters outside the vocabulary give none."""
         if not hasattr(self, "symbol_ids"):
             ids = {t: i for i, t in enumerate(self.tokens)}
             self.symbol_ids = np.array([[ids.get(c, -1), ids.get(c + self.suffix, -1)] for c in byte_symbols()])
@@ -99,21 +107,43 @@ class WordBpe:
         data = np.frombuffer(b"".join(coded), dtype=np.uint8)
         last = np.zeros(len(data), dtype=np.int64)
         last[np.cumsum(lengths) - 1] = 1
-        symbols, sizes = self.merge(self.symbol_ids[data, last], lengths)
-        ends = np.cumsum(sizes)
-        flat = symbols.tolist()
+        return self.merge(self.symbol_ids[data, last], lengths)
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        symbols, sizes = self.merge_words(words)
+        ends, flat = np.cumsum(sizes), symbols.tolist()
         return [flat[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
 
-    def split(self, text: str) -> list[str]:
-        """A text's words in order, special tokens among them."""
+    def split_all(self, parts: list[str]) -> tuple[list[str], np.ndarray]:
+        """(words in a row, how many each part has); parts have no line feeds, and usual ones are split in one call."""
+        self._compile()
+        joined = "\n".join(parts)
+        if any(s in joined for s in self.special) or self.unusual.search(joined):
+            if len(parts) > 1:
+                halves = [self.split_all(half) for half in (parts[:len(parts) // 2], parts[len(parts) // 2:])]
+                return halves[0][0] + halves[1][0], np.concatenate([halves[0][1], halves[1][1]])
+            words = self.split(joined)
+            return words, np.array([len(words)])
+        marked = self.marked_pattern.findall(unicodedata.normalize("NFC", joined).lower())
+        breaks = [i for i, w in enumerate(marked) if w == "\n"]
+        return [w for w in marked if w != "\n"], np.diff(np.array([-1, *breaks, len(marked)])) - 1
+
+    def _compile(self) -> None:
+        """Patterns are compiled in each task, because tasks can't be sent some of them."""
         if not hasattr(self, "word_pattern"):
             self.word_pattern = regex.compile(self.pattern)
+            self.marked_pattern = regex.compile(f"{self.pattern}|\n")
             self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
             # Which characters beyond Latin are letters, and their lower case, differs between Unicode
             # versions; texts with such characters are split by the tokenizer library's own tables.
             self.unusual = regex.compile("[^\\u0000-\\u024F\\u2010-\\u2027]")
             self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
             self.splitter = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
+
+    def split(self, text: str) -> list[str]:
+        """A text's words in order, special tokens among them."""
+        self._compile()
         if not any(s in text for s in self.special):
             return self._plain(text)
         return [w for i, part in enumerate(self.special_pattern.split(text)) for w in ([part] if i % 2 else self._plain(part))]
@@ -177,22 +207,37 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
+class TokenCounter:
+    """Counts the ids of texts and remembers those of the parts and words it has seen."""
+
+    def __init__(self, bpe: WordBpe) -> None:
+        self.bpe, self.parts, self.words = bpe, {}, {}
+
+    def count(self, texts: list[str]) -> list[int]:
+        # No token reaches across white space, so the parts of a text can be counted apart.
+        texts = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.parts) > KNOWN_PARTS:
+            self.parts, self.words = {}, {}
+        new = list(set(chain.from_iterable(texts)) - self.parts.keys())
+        if new:
+            words, sizes = self.bpe.split_all(new)
+            self.words |= dict.fromkeys(self.bpe.special, 1)
+            unknown = list(set(words) - self.words.keys())
+            if unknown:
+                self.words |= zip(unknown, self.bpe.merge_words(unknown)[1].tolist(), strict=True)
+            counts = np.cumsum(np.fromiter(chain([0], map(self.words.__getitem__, words)), dtype=np.int64))
+            self.parts |= zip(new, np.diff(counts[np.concatenate([[0], np.cumsum(sizes)])]).tolist(), strict=True)
+        return [sum(map(self.parts.__getitem__, parts)) for parts in texts]
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, tokens) for every row: how many ids its text has, 0 for a null one.  Other columns are ignored."""
     bpe = WordBpe.load(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = Encoder(bpe), {}
+        counter = TokenCounter(bpe)
         for batch in batches:
-            counts = []
-            for chunk in _chunks(batch.column(1).fill_null("").to_pylist()):
-                # No token reaches across white space, so the parts of a text can be counted apart.
-                parts = [t.replace("\n", " ").split(" ") for t in chunk]
-                if len(known) > KNOWN_WORDS:
-                    known = {}
-                new = list({p for text in parts for p in text} - known.keys())
-                known |= {p: sum(map(len, words)) for p, words in zip(new, encoder.encode(new), strict=True)}
-                counts += [sum(map(known.__getitem__, text)) for text in parts]
+            counts = [n for chunk in _chunks(batch.column(1).fill_null("").to_pylist()) for n in counter.count(chunk)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], names=["doc_id", "tokens"])
 
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
