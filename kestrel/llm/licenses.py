@@ -27,10 +27,14 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
              "per cent": "percent", "https": "http"}
 
 
+def without_copyright(text: Column) -> Column:
+    """The text without its copyright lines; line breaks stay."""
+    return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), COPYRIGHT_LINE, "")
+
+
 def canonical_lines(text: Column) -> Column:
     """The text in lower case without copyright lines, item numbers and punctuation; line breaks stay."""
-    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), COPYRIGHT_LINE, "")
-    return F.regexp_replace(F.lower(F.regexp_replace(plain, ITEM_NUMBER, "")), PUNCTUATION, " ")
+    return F.regexp_replace(F.lower(F.regexp_replace(without_copyright(text), ITEM_NUMBER, "")), PUNCTUATION, " ")
 
 
 def canonical_digest(text: Column) -> Column:
@@ -42,10 +46,12 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
-    """(digest, license), one row per known text."""
-    in_one_line = [(name, " ".join(text.split())) for name, text in texts]  # there, item numbers stay
-    known = spark.createDataFrame([*texts, *in_one_line], "license string, text string")
-    return known.select(canonical_digest(canonical_lines(F.col("text"))).alias("digest"), "license").dropDuplicates(["digest"])
+    """(digest, license), one row per known text; a text of nothing but copyright lines or punctuation is none."""
+    known = spark.createDataFrame(texts, "license string, text string")
+    in_one_line = F.trim(F.regexp_replace(without_copyright(F.col("text")), r"\s+", " "))  # there, item numbers stay
+    lines = known.union(known.select("license", in_one_line)).select("license", canonical_lines(F.col("text")).alias("lines"))
+    return (lines.where(F.col("lines").rlike(r"\S"))
+            .select(canonical_digest(F.col("lines")).alias("digest"), "license").dropDuplicates(["digest"]))
 
 
 def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
@@ -60,7 +66,7 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] = LICENSE_TEXTS)
     whole = F.array(F.array_join("lines", " "))
     units = lines.select("doc_id", F.posexplode(F.when(F.size("lines") > 1, F.concat(whole, F.col("lines"))).otherwise(whole))
                          .alias("line_no", "unit"))
-    found = units.where(F.col("unit") != "").select("doc_id", "line_no", canonical_digest(F.col("unit")).alias("digest"))
+    found = units.where(F.trim("unit") != "").select("doc_id", "line_no", canonical_digest(F.col("unit")).alias("digest"))
     known = known_licenses(docs.sparkSession, texts)
     return found.join(F.broadcast(known), "digest").select("doc_id", "line_no", "license", "digest")  # one row per known text
 

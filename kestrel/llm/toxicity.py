@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column, max_examples: int
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & allowed)
              .select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(max_examples))
-    examples = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
+    examples = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # at most max_examples rows
     one_task = examples.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "label", "text")
     learned = one_task.select("text", "label").mapInArrow(_trainer(settings), "cell long, weight double").toPandas()
     return learned["cell"].to_numpy(np.int64), learned["weight"].to_numpy(np.float64)
