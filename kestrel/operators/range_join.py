@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from kestrel.operators.stored import stored
 
 BUCKET_BITS = 16
 
@@ -73,10 +74,28 @@ def range_lookup(points: DataFrame, point: str, ranges: DataFrame, start: str, e
                          F.coalesce(F.col("_label"), F.lit(default)).alias(label))
 
 
-def _overlap_suspects(ranges: DataFrame, start: str, end: str, bkt):
-    rid = (ranges.select(F.col(start).alias("s"), F.col(end).alias("e"))
-           .withColumn("rid", F.monotonically_increasing_id()))
-    touched = rid.withColumn("_bucket", F.explode(F.sequence(bkt(F.col("s")), bkt(F.col("e")))))
+def overlap_join(left: DataFrame, left_range: tuple[str, str], right: DataFrame, right_range: tuple[str, str], width: int) -> DataFrame:
+    """Inner join of every two rows whose closed ranges share a value.
+
+    Both sides are expanded into the buckets of ``width`` values that they touch
+    and meet there.  A pair counts only in the bucket where the later of its two
+    ranges begins, so it appears once however far both reach.  Column names must differ.
+    """
+    begins = [F.floor(F.col(start) / width) for start, _ in (left_range, right_range)]
+    sides = [df.withColumn(name, F.explode(F.sequence(begin, F.floor(F.col(end) / width))))
+             for df, name, begin, (_, end) in ((left, "_lb", begins[0], left_range), (right, "_rb", begins[1], right_range))]
+    meet = ((F.col("_lb") == F.col("_rb")) & (F.col("_lb") == F.greatest(*begins))
+            & (F.col(left_range[0]) <= F.col(right_range[1])) & (F.col(right_range[0]) <= F.col(left_range[1])))
+    return sides[0].join(sides[1], meet).drop("_lb", "_rb")
+
+
+def _numbered(ranges: DataFrame, start: str, end: str) -> DataFrame:
+    return (ranges.select(F.col(start).alias("s"), F.col(end).alias("e"))
+            .withColumn("rid", F.monotonically_increasing_id()))
+
+
+def _overlap_suspects(numbered: DataFrame, bkt):
+    touched = numbered.withColumn("_bucket", F.explode(F.sequence(bkt(F.col("s")), bkt(F.col("e")))))
     before = (Window.partitionBy("_bucket").orderBy("s", "e", "rid")
               .rowsBetween(Window.unboundedPreceding, -1))
     suspects = (touched.withColumn("_prev_max", F.max("e").over(before))
@@ -108,7 +127,8 @@ def find_overlaps(ranges: DataFrame, start: str = "start_num", end: str = "end_n
     unbounded ranges do not expand without limit.
     """
     bkt = _bucketer(bits, max_value)
-    touched, suspects = _overlap_suspects(ranges, start, end, bkt)
+    # Stored once, because numbers given after a shuffle may differ each time they are computed.
+    touched, suspects = _overlap_suspects(stored(_numbered(ranges, start, end), "numbered-ranges"), bkt)
     a = touched.select(F.col("rid").alias("a_rid"), F.col("s").alias("a_start"),
                        F.col("e").alias("a_end"), F.col("_bucket").alias("a_bucket"))
     pairs = suspects.join(
@@ -128,7 +148,7 @@ def assert_no_overlaps(ranges: DataFrame, start: str = "start_num", end: str = "
 
     Only the per-bucket scan runs; the pairs are listed when a suspect exists.
     """
-    _, suspects = _overlap_suspects(ranges, start, end, _bucketer(BUCKET_BITS, max_value))
+    _, suspects = _overlap_suspects(_numbered(ranges, start, end), _bucketer(BUCKET_BITS, max_value))
     if suspects.isEmpty():
         return
     sample = find_overlaps(ranges, start, end, max_value=max_value).limit(5).collect()

@@ -18,6 +18,7 @@ from kestrel.functions.network import MAX_IPV4, ipv4_to_number
 from kestrel.functions.numbers import DIGITS
 from kestrel.operators.range_join import (BUCKET_BITS, assert_no_overlaps, expand_ranges, find_overlaps, range_join,
                                          range_lookup)
+from kestrel.operators.scans import previous_max
 from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.session import UNKNOWN_PROVINCE, run_folder
@@ -105,7 +106,7 @@ def parse_access_log(lines: DataFrame, *others: str | Column) -> DataFrame:
     t = F.col("_t")
     # The pattern needs a separator before the milliseconds to parse them.
     stamped = F.concat(F.substr(t, F.lit(1), F.lit(14)), F.lit("."), F.substr(t, F.lit(15), F.lit(3)), F.lit("+0000"))
-    event_time = F.when(t.rlike(r"^[0-9]{17}$"),
+    event_time = F.when(t.rlike(r"^[0-9]{17}\z"),
                         F.try_to_timestamp(stamped, F.lit("yyyyMMddHHmmss.SSSZ")))
     return fields.select("ip", ipv4_to_number(F.col("ip")).alias("ip_num"), "kept",
                          event_time.alias("event_time"), *fields.columns[3:])
@@ -156,7 +157,7 @@ def hourly_hits_by_province(access_lines: DataFrame, rule_lines: DataFrame) -> D
     """Hits per (hour, province); lines without a valid time are dropped."""
     rules = checked_rules(rule_lines)
     parsed = parse_access_log(access_lines).where(F.col("kept") & F.col("event_time").isNotNull())
-    points = parsed.select(F.date_trunc("hour", "event_time").alias("hour_start"), "ip_num")
+    points = parsed.select(F.window("event_time", "1 hour").start.alias("hour_start"), "ip_num")
     located = locate(points, rules)
     return located.groupBy("hour_start", "province").agg(F.count(F.lit(1)).alias("counts"))
 
@@ -205,6 +206,25 @@ def ip_provinces_sql(access_lines: DataFrame, rule_lines: DataFrame) -> DataFram
     return spark.sql("SELECT ip_num, ip_to_province(ip_num) AS province FROM located_addresses")
 
 
+def unlocated_ranges(access_lines: DataFrame, rule_lines: DataFrame) -> DataFrame:
+    """The longest address ranges that no rule covers, with their hits and distinct clients.
+
+    Rules may overlap.  A gap lies before each rule that begins past the end of
+    all rules before it; a last rule stands for the end of the address space.
+    """
+    rules = parse_ip_rules(rule_lines).valid.groupBy("start_num").agg(F.max("end_num").alias("end_num"))
+    beyond = rule_lines.sparkSession.range(1).select(F.lit(MAX_IPV4 + 1).alias("start_num"), F.lit(MAX_IPV4 + 1).alias("end_num"))
+    covered = previous_max(stored(rules.union(beyond), "rule-ends"), [], "start_num", "end_num", "covered", chunk_bits=24)
+    gaps = covered.select((F.coalesce("covered", F.lit(-1)) + 1).alias("range_start"), (F.col("start_num") - 1).alias("range_end"))
+    gaps = stored(gaps.where("range_start <= range_end"), "address-gaps")
+    clients = parse_access_log(access_lines).where("ip_num IS NOT NULL").groupBy("ip_num").agg(F.count(F.lit(1)).alias("n"))
+    lost = (range_join(clients, "ip_num", gaps, "range_start", "range_end", max_value=MAX_IPV4).groupBy("range_start")
+            .agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("clients")))
+    none = F.lit(0).cast("bigint")
+    return gaps.join(lost, "range_start", "left").select("range_start", "range_end", F.coalesce("hits", none).alias("hits"),
+                                                         F.coalesce("clients", none).alias("clients"))
+
+
 # ---------------------------------------------------------------- runs over tables
 
 def run_parse_ip_rules(spark: SparkSession, base_dir: str, on_error: str = "quarantine") -> DataFrame:
@@ -261,6 +281,10 @@ def run_ip_to_province_sql(spark: SparkSession, base_dir: str) -> DataFrame:
                             read_table(spark, base_dir, "ip_rules"))
 
 
+def run_unlocated_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unlocated_ranges(read_table(spark, base_dir, "access_lines"), read_table(spark, base_dir, "ip_rules"))
+
+
 def province_hits_to_jdbc(access_lines: DataFrame, rule_lines: DataFrame, url: str,
                           properties: dict, table: str = "access_log") -> DataFrame:
     """Append ``(province, counts int)`` rows to a JDBC table and return them."""

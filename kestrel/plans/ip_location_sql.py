@@ -107,3 +107,13 @@ SELECT coalesce(r.province, '未知') AS province, CAST(count(*) AS INTEGER) AS
 FROM access a LEFT JOIN rules r ON a.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY 1
 """
+
+UNLOCATED_RANGES_SQL = f"""
+WITH {VALID_RULES_CTE}, {ACCESS_ADDRESSES_CTE},
+edges AS (SELECT CAST(start_num AS BIGINT) AS s, CAST(end_num AS BIGINT) AS e FROM rule_lines WHERE end_num < 4294967296
+          UNION ALL SELECT 4294967296, 4294967296),
+seen AS (SELECT s, coalesce(max(e) OVER (ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS covered FROM edges),
+gaps AS (SELECT covered + 1 AS a, s - 1 AS b FROM seen WHERE s > covered + 1)
+SELECT a AS range_start, b AS range_end, count(ip_num) AS hits, count(DISTINCT ip_num) AS clients
+FROM gaps LEFT JOIN access ON ip_num BETWEEN a AND b GROUP BY ALL
+"""

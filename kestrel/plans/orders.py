@@ -31,10 +31,14 @@ TOTAL_KEY = "TOTAL_INCOME"  # key of the all-time revenue total
 PHONES, COMPUTERS, APPLIANCES, CLOTHING, FOOD = "手机", "电脑", "家电", "服装", "食品"
 
 
+def order_amount(value: Column) -> Column:
+    """The amount that the value of a message holds, null unless it is a valid order."""
+    return double_value(strip_whitespace(field(split_fields(value, " "), 4)))
+
+
 def is_order(value: Column) -> Column:
     """True for the value of a valid order message, never null."""
-    f = split_fields(value, " ")
-    return F.coalesce((F.size(f) >= 5) & double_value(strip_whitespace(field(f, 4))).isNotNull(), F.lit(False))
+    return order_amount(value).isNotNull()
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.geomean import SQL_ARGUMENTS, geometric_mean, register_geometric_mean
 from kestrel.functions.numbers import double_value, int_value
-from kestrel.operators.ranking import top_n_per_group
+from kestrel.operators.ranking import ordinal, top_n_per_group
+from kestrel.operators.scans import previous_sum
 from kestrel.operators.sizing import bounded_broadcast
 from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
@@ -134,6 +135,21 @@ def bought_together(details: DataFrame, n: int = 5) -> DataFrame:
                     (confidence / (F.col("companion_orders") / total)).alias("lift")))
 
 
+def item_revenue_classes(details: DataFrame, a_share: int = 80, b_share: int = 95) -> DataFrame:
+    """(itemid, revenue, position, class): items by falling revenue, in classes by the share that those before them make.
+
+    An item is in class A while the items before it make less than ``a_share``
+    percent of all revenue, then in B up to ``b_share``, then in C.
+    """
+    items = details.groupBy("itemid").agg(F.round(F.sum("amount") * 100).cast("bigint").alias("cents"))
+    placed = stored(ordinal(items, [F.col("cents").desc(), F.col("itemid").asc()]), "items-by-revenue")
+    total = F.lit(placed.agg(F.sum("cents")).first()[0]).cast("decimal(38,0)")
+    share = F.col("before") * 100
+    return previous_sum(placed, "position", "cents").select(
+        "itemid", (F.col("cents") / 100).alias("revenue"), F.col("position").cast("int").alias("position"),
+        F.when(share < total * a_share, "A").when(share < total * b_share, "B").otherwise("C").alias("class"))
+
+
 SALES_LINE_COLUMNS = ["ordernumber", "locationid", "dateid", "theyear", "month", "quarter",
                       "weekday", "rownum", "itemid", "number", "price", "amount"]
 
@@ -253,3 +269,7 @@ def run_geometric_mean_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     register_geometric_mean(spark, "gm")
     _tables(spark, base_dir).lines().createOrReplaceTempView("sales_lines")
     return spark.sql(f"SELECT theyear, gm({SQL_ARGUMENTS.format(x='amount')}) AS gm_amount FROM sales_lines GROUP BY theyear")
+
+
+def run_item_revenue_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_revenue_classes(parse_details(read_table(spark, base_dir, "stock_details")).valid)

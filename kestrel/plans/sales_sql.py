@@ -116,3 +116,12 @@ SELECT r.itemid, rank, companion, orders_together, orders_together / i.orders AS
        orders_together / i.orders / (c.orders / (SELECT count(DISTINCT ordernumber) FROM baskets)) AS lift
 FROM ranked r JOIN sizes i ON r.itemid = i.itemid JOIN sizes c ON r.companion = c.itemid WHERE rank <= 5
 """
+
+ITEM_REVENUE_CLASSES_SQL = f"""WITH {SALES_CTE},
+items AS (SELECT itemid, CAST(round(sum(amount) * 100) AS BIGINT) AS cents FROM details GROUP BY 1),
+placed AS (SELECT *, row_number() OVER w AS position, coalesce(sum(cents) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+                  sum(cents) OVER () AS total
+           FROM items WINDOW w AS (ORDER BY cents DESC, itemid))
+SELECT itemid, cents / 100 AS revenue, CAST(position AS INTEGER) AS position,
+       CASE WHEN before * 100 < total * 80 THEN 'A' WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM placed"""

@@ -37,26 +37,30 @@ def status_histogram(access_lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("counts")))
 
 
-def _span(time: Column, seconds: int) -> Column:
+def span_of(time: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
-def session_counts(lines: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
-    """One row per session: ip_num, session_start, session_end, visits.
+def session_spans(spans: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """Adds ``session_start`` to (ip_num, span, first, last), one row for each span of a client that has lines.
 
     Lines of one client within one span as long as the pause are always of one
-    session, so they are aggregated before sessions are told apart.
+    session, so sessions are told apart between spans only.
     """
-    spans = (parse_access_log(lines).where("ip_num IS NOT NULL AND event_time IS NOT NULL")
-             .groupBy("ip_num", _span(F.col("event_time"), pause_seconds).alias("span"))
-             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
     in_time = Window.partitionBy("ip_num").orderBy("span")
     away = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    numbered = (spans.withColumn("opens", F.coalesce(away > pause_seconds * 1_000_000, F.lit(True)).cast("int"))
-                .withColumn("session", F.sum("opens").over(in_time)))
-    return (numbered.groupBy("ip_num", "session")
-            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("visits"))
-            .drop("session"))
+    opens = F.coalesce(away > pause_seconds * 1_000_000, F.lit(True))
+    return (spans.withColumn("opened", F.when(opens, F.col("first")))
+            .withColumn("session_start", F.last("opened", ignorenulls=True).over(in_time)).drop("opened"))
+
+
+def session_counts(lines: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """One row per session: ip_num, session_start, session_end, visits."""
+    spans = (parse_access_log(lines).where("ip_num IS NOT NULL AND event_time IS NOT NULL")
+             .groupBy("ip_num", span_of(F.col("event_time"), pause_seconds).alias("span"))
+             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
+    return (session_spans(spans, pause_seconds).groupBy("ip_num", "session_start")
+            .agg(F.max("last").alias("session_end"), F.sum("n").alias("visits")))
 
 
 def page_flow(lines: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
@@ -71,7 +75,7 @@ def page_flow(lines: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame
     page = F.concat(field(f, 2), F.substring_index(field(f, 3), "?", 1))
     views = (parse_access_log(lines.select("line").distinct(), "line", page.alias("page"))
              .where("ip_num IS NOT NULL AND event_time IS NOT NULL AND page IS NOT NULL")
-             .select("ip_num", _span(F.col("event_time"), 60).alias("minute"), F.struct("event_time", "line", "page").alias("view")))
+             .select("ip_num", span_of(F.col("event_time"), 60).alias("minute"), F.struct("event_time", "line", "page").alias("view")))
     views = stored(views, "page-views")
     inside = (views.withColumn("next", F.lead("view").over(Window.partitionBy("ip_num", "minute").orderBy("view")))
               .select("view", "next"))
@@ -86,7 +90,7 @@ def page_flow(lines: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame
 
 def daily_traffic_and_sales(access_lines: DataFrame, messages: DataFrame, rule_lines: DataFrame) -> DataFrame:
     """Hits, orders and revenue per UTC day and province; 0 where there are none."""
-    day = lambda time: F.date_from_unix_date(_span(time, 86_400).cast("int")).alias("day")
+    day = lambda time: F.date_from_unix_date(span_of(time, 86_400).cast("int")).alias("day")
     zero = F.lit(0).cast("long")
     hits = (parse_access_log(access_lines).where("kept AND event_time IS NOT NULL").groupBy(day(F.col("event_time")), "ip_num")
             .agg(F.count(F.lit(1)).alias("hits"), zero.alias("orders"), F.lit(0.0).alias("amount")))
@@ -98,7 +102,7 @@ def daily_traffic_and_sales(access_lines: DataFrame, messages: DataFrame, rule_l
 
 # ---------------------------------------------------------------- runs over tables
 
-def _whole_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def whole_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "access_lines").select("line").union(read_table(spark, base_dir, "client_lines").select("line"))
 
 
@@ -111,11 +115,11 @@ def run_status_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return session_counts(_whole_log(spark, base_dir))
+    return session_counts(whole_log(spark, base_dir))
 
 
 def run_page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_flow(_whole_log(spark, base_dir))
+    return page_flow(whole_log(spark, base_dir))
 
 
 def run_daily_traffic_and_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,4 +37,4 @@ def numeric_field(v: Column, path: str) -> Column:
     is_number = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
     wrapped = F.try_variant_get(v, f"{path}['$numberInt']", "string")
     return (F.when(is_number, F.variant_get(v, path, "double"))
-            .when(wrapped.rlike(r"^-?[0-9]+$"), wrapped.cast("double")))
+            .when(wrapped.rlike(r"^-?[0-9]+\z"), wrapped.cast("double")))
