@@ -46,9 +46,9 @@ def split_by_frequency(counts: DataFrame, max_keys: int = TABLE_KEYS) -> tuple[F
         if total > max_keys:
             break
         least = row["size"]
-    table = counts.where(size >= least).toPandas().sort_values("key")
+    table = counts.where(size >= least).toArrow().sort_by("key")  # as rows it would take many times the memory
     values = {c: table[c].to_numpy() for c in counts.columns if c != "key"}
-    return FrequentKeys(table["key"].to_numpy(np.int64), values), counts.where(size < least)
+    return FrequentKeys(table["key"].to_numpy(), values), counts.where(size < least)
 
 
 def add_rest(rows: DataFrame, rest: DataFrame, sums: dict[str, Column]) -> DataFrame:

@@ -83,11 +83,11 @@ class Vocabulary:
 def choose_vocabulary(counts: DataFrame, size: int = VOCABULARY) -> tuple[Vocabulary, int, int]:
     """(vocabulary, tokens, distinct tokens) of stored counts."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(size).toPandas().sort_values("key")
-    n = top["n"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("n"), "key").limit(size).toArrow().sort_by("key")
+    n = top["n"].to_numpy()
     others = total - int(n.sum()) + distinct - len(top) + 1
     weights = np.append(n, total - n.sum() + 1.0)
-    return Vocabulary(FrequentKeys(top["key"].to_numpy(np.int64), {}), weights / weights.sum(), others), total, distinct
+    return Vocabulary(FrequentKeys(top["key"].to_numpy(), {}), weights / weights.sum(), others), total, distinct
 
 
 # ---------------------------------------------------------------- the model
@@ -177,9 +177,6 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, settings: Training = Training(
     by how often it met each word, so that its share of the work is its weight.
     """
     model, share = LogBilinear.start(vocabulary.share), vocabulary.share
-    shape = model.weights.shape
-    columns = [f"w{i}" for i in range(3 * shape[2])]
-    schema = f"id int, n double, {', '.join(f'{c} float' for c in columns)}"
     for turn in range(settings.rounds):
         start = model.weights
 
@@ -192,14 +189,16 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, settings: Training = Training(
                     mine.train(ids, *vocabulary.contexts(ids, bounds), squares, share, settings, random)
                     met += np.bincount(ids, minlength=len(share))
             if met.any():
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(share)), pa.int32()), pa.array(met + 1e-3), *map(pa.array, np.hstack(mine.weights).T)],
-                                                 names=["id", "n", *columns])
-
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn).select("text").mapInArrow(run, schema)
-        means = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns]
-        averaged = part.groupBy("id").agg(*means).toPandas().sort_values("id")  # one row for each id
+                times = np.broadcast_to(met[:, None] + 1e-3, start.shape)
+                yield pa.RecordBatch.from_arrays([pa.array(range(start.size), pa.int32()), pa.array(times.ravel()), pa.array(mine.weights.ravel())],
+                                                 names=["place", "n", "weight"])
+
+        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn).select("text")
+        trained = part.mapInArrow(run, "place int, n double, weight float")
+        mean = F.sum(F.col("weight") * F.col("n")) / F.sum("n")
+        averaged = trained.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")  # one row for each weight
         if len(averaged):
-            model = LogBilinear(np.stack(np.hsplit(averaged[columns].to_numpy(), 3)))
+            model = LogBilinear(averaged["weight"].to_numpy().reshape(start.shape))
     return model
 
 
