@@ -16,6 +16,7 @@ report does not need line-level columns.
 from __future__ import annotations
 
 import logging
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from kestrel.operators.sizing import bounded_broadcast
 from kestrel.operators.stored import stored
 from kestrel.plans.common import Parsed, field, split_fields
 from kestrel.session import run_folder
+from kestrel.sources.buckets import save_buckets
 from kestrel.sources.files import read_table
 
 log = logging.getLogger("kestrel")
@@ -78,6 +80,20 @@ class SalesTables:
         self.details = parse_details(detail_lines)
         self.calendar = parse_calendar(calendar_lines)
 
+    def in_buckets(self, prefix: str, folder: str, buckets: int = 200) -> SalesTables:
+        """The same tables with headers and details stored in buckets by order number.
+
+        They become the catalog tables ``<prefix>_headers`` and ``<prefix>_details``
+        with their files under ``folder``.  Every later report then joins orders
+        to their lines without a shuffle.
+        """
+        kept = copy(self)
+        for name in ("headers", "details"):
+            parsed = getattr(self, name)
+            rows = save_buckets(parsed.valid, f"{prefix}_{name}", f"{folder}/{name}", "ordernumber", buckets)
+            setattr(kept, name, Parsed(rows, parsed.rejected))
+        return kept
+
     def dated_headers(self, how: str = "inner") -> DataFrame:
         """Headers with their calendar row (broadcast: the calendar is bounded)."""
         return self.headers.valid.join(bounded_broadcast(self.calendar.valid), "dateid", how)
@@ -195,6 +211,13 @@ def run_quarterly_sales_by_location(spark: SparkSession, base_dir: str) -> DataF
     return sales_by(_tables(spark, base_dir), "locationid", "theyear", "quarter")
 
 
+def run_yearly_sales_by_location(spark: SparkSession, base_dir: str, buckets: int = 8) -> DataFrame:
+    """Orders and sales amount per store location and year, from order tables stored in buckets."""
+    folder = run_folder(spark, "sales_buckets")
+    prefix = folder.rsplit("/", 1)[1].replace("-", "_")
+    return sales_by(_tables(spark, base_dir).in_buckets(prefix, folder, buckets), "locationid", "theyear")
+
+
 def run_sales_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_by(_tables(spark, base_dir), "weekday")
 

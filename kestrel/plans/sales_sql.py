@@ -52,6 +52,10 @@ QUARTERLY_SALES_BY_LOCATION_SQL = f"""WITH {SALES_CTE}
 SELECT locationid, theyear, quarter, count(DISTINCT ordernumber) AS orders, sum(amount) AS revenue
 FROM joined GROUP BY locationid, theyear, quarter"""
 
+YEARLY_SALES_BY_LOCATION_SQL = f"""WITH {SALES_CTE}
+SELECT locationid, theyear, count(DISTINCT ordernumber) AS orders, sum(amount) AS revenue
+FROM joined GROUP BY locationid, theyear"""
+
 SALES_BY_WEEKDAY_SQL = f"""WITH {SALES_CTE}
 SELECT weekday, count(DISTINCT ordernumber) AS orders, sum(amount) AS revenue FROM joined GROUP BY weekday"""
 

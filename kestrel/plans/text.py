@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import clean_text, space_tokens
 from kestrel.operators.ranking import ordinal, top_n_per_group
+from kestrel.operators.stored import stored
 from kestrel.session import run_folder
-from kestrel.sources.files import read_table
+from kestrel.sources.files import read_lines, read_table
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -40,6 +41,11 @@ def write_word_counts(ranked: DataFrame, path: str) -> None:
      .write.mode("overwrite").text(path))
 
 
+def count_words_in_files(spark: SparkSession, source: str, target: str) -> None:
+    """Count the words of the text files under ``source`` into ``(word,count)`` lines under ``target``, most frequent first."""
+    write_word_counts(stored(ranked_word_counts(read_lines(spark, source)), "word-counts"), target)
+
+
 def vocabulary_size(lines: DataFrame) -> DataFrame:
     return tokens(lines).agg(F.count_distinct("word").alias("n"))
 

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
+def as_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages: key and value decoded from UTF-8, other columns such as headers dropped."""
+    return records.select(*[F.col(c).cast("string").alias(c) if c in ("key", "value") else c for c in MESSAGE_COLUMNS])
+
+
 def read_topic(spark: SparkSession, brokers: str, topics: str,
                starting_offsets: str = "earliest", **options) -> DataFrame:
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", brokers)
-           .option("subscribe", topics)
-           .option("startingOffsets", starting_offsets)
-           .options(**options).load())
-    return raw.select("topic", "partition", "offset", "timestamp",
-                      F.col("key").cast("string").alias("key"),
-                      F.col("value").cast("string").alias("value"))
+    """Stream the messages of one or more topics, separated by commas."""
+    return as_messages(spark.readStream.format("kafka")
+                       .option("kafka.bootstrap.servers", brokers)
+                       .option("subscribe", topics)
+                       .option("startingOffsets", starting_offsets)
+                       .options(**options).load())
 
 
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

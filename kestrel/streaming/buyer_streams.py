@@ -11,7 +11,7 @@ from kestrel.plans.buyers import silences
 from kestrel.plans.orders import MESSAGE_KEY, is_order, order_amount
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table_stream
-from kestrel.streaming.runner import finish, read_batches, start, write_batch
+from kestrel.streaming.runner import finish, read_batches, remove_folders, start, write_batch, write_folder
 
 #: An hour's revenue is published so long after the hour has ended.
 PUBLISH_SECONDS = 60
@@ -37,13 +37,14 @@ def restated_revenue_stream(messages: DataFrame, out: str, checkpoint: str, trig
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = (spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}-progress/{batch_id - 1}") if batch_id
+        known = (spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}-progress/batch_id={batch_id - 1}") if batch_id
                  else spark.createDataFrame([], PROGRESS_SCHEMA))
         partition = ["topic", "partition"]
         new = batch.dropDuplicates(MESSAGE_KEY).join(F.broadcast(known), partition, "left").where("last_offset IS NULL OR offset > last_offset").persist()
         reached = new.select(*partition, F.col("offset").alias("last_offset"), F.col("timestamp").alias("latest")).union(known)
-        (reached.groupBy(*partition).agg(F.max("last_offset").alias("last_offset"), F.max("latest").alias("latest"))
-         .write.mode("overwrite").parquet(f"{out}-progress/{batch_id}"))
+        progress = reached.groupBy(*partition).agg(F.max("last_offset").alias("last_offset"), F.max("latest").alias("latest"))
+        write_folder(progress, f"{out}-progress", batch_id)
+        remove_folders(spark, f"{out}-progress", batch_id - 1)
         amount, hour = order_amount(F.col("value")).alias("amount"), F.window("timestamp", "1 hour").alias("hour")
         scanned = previous_max(new.select(*MESSAGE_KEY, "timestamp", "latest", hour, amount), partition, "offset", "timestamp", "before")
         seen = F.unix_micros(F.greatest("before", "latest"))

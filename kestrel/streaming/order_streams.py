@@ -5,7 +5,8 @@ Exactly-once results come from a ledger of landed keys: each batch keeps only
 the keys the ledger does not hold yet (looking only inside the offset ranges the
 batch touches), writes them to the ledger folder of its batch id, and derives
 its output from those new rows.  A re-run batch overwrites its own folders, so
-at-least-once delivery of batches still yields each message once.
+at-least-once delivery of batches still yields each message once.  Folders of
+finished batches are put together as the ledger grows.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from kestrel.plans.ip_location import checked_rules
 from kestrel.plans.orders import MESSAGE_KEY, TOTAL_KEY, is_order, located_orders, valid_orders
 from kestrel.session import run_folder
 from kestrel.sources.files import read_table, read_table_stream
-from kestrel.streaming.runner import DRAIN, EPOCH, exists, final_watermark, finish, read_batches, start, write_batch
+from kestrel.streaming.runner import (DRAIN, EPOCH, MERGE_EVERY, exists, final_watermark, finish, last_merge, read_batches,
+                                      remove_folders, start, write_batch, write_folder)
 
 ORDER_LATENESS = "15 minutes"  # covers the promised ten minutes of disorder per partition
 RELAY_PREFIX = ">>>>:"
 
 
-def land_new(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+def land_new(batch: DataFrame, batch_id: int, ledger: str, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Rows of ``batch`` whose message key the ledger has not seen, recorded in it.
 
     Only ledger files within the batch's range of offsets are read.  The ledger
@@ -35,25 +37,44 @@ def land_new(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(MESSAGE_KEY).persist()
-    target = f"{ledger}/batch_id={batch_id}"
     new = fresh
     if exists(spark, ledger):
+        _merge_ledger(spark, ledger, batch.schema, batch_id, merge_every)
         lo, hi = fresh.agg(F.min("offset"), F.max("offset")).first()
         seen = (_read_ledger(spark, ledger, batch.schema)
                 .where((F.col("batch_id") != batch_id) & F.col("offset").between(lo, hi))
                 .select(*MESSAGE_KEY))
         new = fresh.join(seen, MESSAGE_KEY, "left_anti")
-    new.sortWithinPartitions("topic", "partition", "offset").write.mode("overwrite").parquet(target)
+    write_folder(new.sortWithinPartitions("topic", "partition", "offset"), ledger, batch_id)
     fresh.unpersist()
-    return spark.read.schema(batch.schema).parquet(target)
+    return spark.read.schema(batch.schema).parquet(f"{ledger}/batch_id={batch_id}")
+
+
+def _merge_ledger(spark: SparkSession, ledger: str, schema: T.StructType, batch_id: int, merge_every: int) -> None:
+    """Put the batches since the last merge into one sorted folder, once there are ``merge_every`` of them.
+
+    All of them are committed, because ``batch_id`` has begun; so none can run
+    again and change.  Rows merged before are not written again.
+    """
+    last = last_merge(spark, ledger)
+    if batch_id - 1 - last >= merge_every:
+        rows = _read_ledger(spark, ledger, schema).where((F.col("batch_id") > last) & (F.col("batch_id") < batch_id))
+        write_folder(rows.drop("batch_id").orderBy(*MESSAGE_KEY), f"{ledger}-merged", batch_id - 1)
+        remove_folders(spark, ledger, last + 1)
 
 
 def _read_ledger(spark: SparkSession, ledger: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(ledger)
+    """All landed rows with a batch_id: that of their batch, or of the last one merged with it."""
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    rows, last = reader.parquet(ledger), last_merge(spark, ledger)
+    if last < 0:
+        return rows
+    return reader.parquet(f"{ledger}-merged").where(F.col("batch_id") <= last).union(rows.where(F.col("batch_id") > last))
 
 
 def landed(spark: SparkSession, ledger: str) -> DataFrame:
-    return spark.read.parquet(ledger).drop("batch_id")
+    """Every message landed so far, once."""
+    return _read_ledger(spark, ledger, spark.read.parquet(ledger).drop("batch_id").schema).drop("batch_id")
 
 
 def order_topic_landing(messages: DataFrame, ledger: str, checkpoint: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _last_merge(spark: SparkSession, path: str) -> int:
+#: The batches whose folders this process made, by the folder that holds them.
+_made: defaultdict[str, set[int]] = defaultdict(set)
+
+
+def write_folder(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``path/batch_id=<batch_id>``, replacing what an earlier attempt left there."""
+    folder = f"{path}/batch_id={batch_id}"
+    if not exists(rows.sparkSession, folder):
+        _made[path].add(batch_id)
+    rows.write.mode("overwrite").parquet(folder)
+
+
+def remove_folders(spark: SparkSession, path: str, before: int) -> None:
+    """Remove the folders of batches before ``before`` that this process made; those of earlier runs stay."""
+    for batch_id in [b for b in _made[path] if b < before]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _made[path].discard(batch_id)
+
+
+def last_merge(spark: SparkSession, path: str) -> int:
     """The batch up to which all results are merged, -1 if none are."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}-merged/batch_id=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,7 +87,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     schema = f"{schema}, batch_id bigint"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    rows, last = spark.read.schema(schema).parquet(path), _last_merge(spark, path)
+    rows, last = spark.read.schema(schema).parquet(path), last_merge(spark, path)
     if last < 0:
         return rows
     merged = spark.read.schema(schema).option("basePath", f"{path}-merged").parquet(f"{path}-merged/batch_id={last}")
@@ -78,8 +99,13 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, schema: str, merge: C
     """Write one batch's results, replacing those of an earlier attempt.
 
     Every ``merge_every`` batches, ``merge`` of all results so far is stored beside
-    them, so that readers open few files however long the stream has run.
+    them, so that readers open few files however long the stream has run.  What the
+    merge before it replaced is removed then, when no reader needs it any more.
     """
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    if batch_id - _last_merge(rows.sparkSession, path) >= merge_every:
-        merge(read_batches(rows.sparkSession, path, schema)).write.mode("overwrite").parquet(f"{path}-merged/batch_id={batch_id}")
+    spark = rows.sparkSession
+    write_folder(rows, path, batch_id)
+    last = last_merge(spark, path)
+    if batch_id - last >= merge_every:
+        write_folder(merge(read_batches(spark, path, schema)), f"{path}-merged", batch_id)
+        remove_folders(spark, path, last + 1)
+        remove_folders(spark, f"{path}-merged", last)

@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,12 @@ def test_trailing_line_break_is_no_address_and_no_number(spark):
     rows = spark.createDataFrame([("1.2.3.4\r", "7\r"), ("1.2.3.4\n", "7\n")], "ip string, n string")
     got = rows.select(ipv4_to_number(F.col("ip")), int_value(F.col("n")), double_value(F.col("n"))).collect()
     assert got == [(None, None, None)] * 2
+
+
+def test_province_hits_are_appended_to_a_database_table(spark, small_dir):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    lines, rules = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("access_lines", "ip_rules"))
+    hits = sorted(tuple(r) for r in ipl.province_hits_to_jdbc(lines, rules, url, props).collect())
+    ipl.province_hits_to_jdbc(lines, rules, url, props)
+    assert hits and sorted(tuple(r) for r in spark.read.jdbc(url, "access_log", properties=props).collect()) == sorted(hits * 2)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kestrel.plans import records as rc
 from kestrel.plans import records_sql as sql
 from kestrel.plans import sales, sales_sql
+from kestrel.sources.documents import read_exported
 from tests.oracle import assert_matches_sql
 
 
@@ -79,3 +80,13 @@ def test_small_orders_over_jdbc(spark, mid_dir):
     orders = read_jdbc(spark, url, "store_orders", props, partition_column="id", num_partitions=4)
     assert orders.rdd.getNumPartitions() == 4
     assert_matches_sql(rc.small_orders(orders), sql.SMALL_ORDERS_SQL, mid_dir)
+
+
+def test_the_result_collection_is_saved(spark, scratch):
+    # made-up rider documents: one with rides, one without bike and rides
+    docs = ['{"_id": {"$oid": "a"}, "name": "n1", "bike": {"bikeno": "b1", "kind": "city"}, "rides": [{"km": 1.5}, {"km": 2.0}]}',
+            '{"_id": {"$oid": "b"}, "name": "n2"}']
+    spark.createDataFrame([(d,) for d in docs], "doc string").write.text(f"{scratch}/export")
+    rc.rider_summary(spark, read_exported(spark, f"{scratch}/export"), f"{scratch}/result")
+    saved = spark.read.schema("id string, name string, bikeno string, kind string, rides int, km double").json(f"{scratch}/result")
+    assert sorted(map(tuple, saved.collect()), key=str) == [("a", "n1", "b1", "city", 2, 3.5), ("b", "n2", None, None, 0, 0.0)]

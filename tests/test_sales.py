@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,7 @@ def test_geometric_mean_rules(spark, values, expected):
     (s.run_yearly_max_order, sql.YEARLY_MAX_ORDER_SQL),
     (s.run_monthly_sales, sql.MONTHLY_SALES_SQL),
     (s.run_quarterly_sales_by_location, sql.QUARTERLY_SALES_BY_LOCATION_SQL),
+    (s.run_yearly_sales_by_location, sql.YEARLY_SALES_BY_LOCATION_SQL),
     (s.run_sales_by_weekday, sql.SALES_BY_WEEKDAY_SQL),
     (s.run_top_items_per_year, sql.TOP_ITEMS_PER_YEAR_SQL),
     (s.run_bought_together, sql.BOUGHT_TOGETHER_SQL),
@@ -62,3 +65,16 @@ def test_matches_reference_sql(spark, mid_dir, run, query):
 def test_yearly_sales_ordered(spark, small_dir):
     years = [r.theyear for r in s.run_yearly_sales(spark, small_dir).collect()]
     assert years == sorted(years)
+
+
+def test_orders_in_buckets_join_without_a_shuffle(spark, small_dir, scratch):
+    tables = s._tables(spark, small_dir)
+    kept = tables.in_buckets(f"orders_{uuid.uuid4().hex}", scratch, buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if both tables were too large to broadcast
+    try:
+        plans = [t.order_totals()._jdf.queryExecution().executedPlan().toString() for t in (tables, kept)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ["hashpartitioning" in p for p in plans] == [True, False]
+    assert sorted(kept.lines().select(*s.SALES_LINE_COLUMNS).collect()) == sorted(tables.lines().select(*s.SALES_LINE_COLUMNS).collect())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kestrel.sources.topics import MESSAGE_COLUMNS, as_messages
 from kestrel.streaming import log_streams as ls
 from kestrel.streaming import order_streams as os_
 from kestrel.streaming import streams_sql as sql
@@ -137,6 +138,49 @@ def test_totals_are_the_same_before_and_after_merging(spark, scratch):
     assert read_batches(spark, f"{scratch}/often", os_.TOTALS_SCHEMA).count() == 4  # merged up to batch 3, and batch 4
 
 
+def test_long_streams_leave_few_folders_and_right_totals(spark, scratch):
+    totals = f"{scratch}/totals"
+    for batch in range(9):
+        rows = spark.createDataFrame([("total", "all", 1.0 + batch)], os_.TOTALS_SCHEMA)
+        write_batch(rows, totals, batch, os_.TOTALS_SCHEMA, os_._sums, merge_every=2)
+        if batch in (3, 6):  # a crash before the batch was committed: it runs again
+            write_batch(rows, totals, batch, os_.TOTALS_SCHEMA, os_._sums, merge_every=2)
+        assert [tuple(r) for r in os_.read_totals(spark, totals).collect()] == [("total", "all", sum(range(1, batch + 2)))]
+    assert len(os.listdir(totals)) <= 4 and len([d for d in os.listdir(f"{totals}-merged") if d.startswith("batch_id=")]) <= 2
+
+
+def test_folders_of_earlier_runs_are_never_removed(spark, scratch):
+    rows = spark.createDataFrame([("total", "all", 1.0)], os_.TOTALS_SCHEMA)
+    rows.write.parquet(f"{scratch}/totals/batch_id=0")
+    for batch in range(6):
+        write_batch(rows, f"{scratch}/totals", batch, os_.TOTALS_SCHEMA, os_._sums, merge_every=2)
+    assert "batch_id=0" in os.listdir(f"{scratch}/totals") and "batch_id=1" not in os.listdir(f"{scratch}/totals")
+    assert os_.read_totals(spark, f"{scratch}/totals").first().amount == 6.0
+
+
+def test_merged_ledger_still_knows_every_message(spark, scratch):
+    ledger = f"{scratch}/ledger"
+    message = lambda offset: ("t", offset % 2, offset, f"v{offset}")
+    batches = [[message(3 * b + i) for i in range(3)] + [message(0), message(b)] for b in range(9)]  # old messages come again
+    for batch, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+        assert os_.land_new(df, batch, ledger, merge_every=2).count() == 3
+        if batch == 5:  # a crash before the batch was committed: it runs again, and lands the same rows
+            assert os_.land_new(df, batch, ledger, merge_every=2).count() == 3
+    assert sorted(tuple(r) for r in os_.landed(spark, ledger).collect()) == sorted(message(o) for o in range(27))
+    assert len(os.listdir(ledger)) <= 5
+
+
+def test_topic_records_become_messages(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 3, 1)
+    records = spark.createDataFrame([(bytearray(b"k"), bytearray("é 1".encode()), "t", 0, 5, t, 0), (None, None, "t", 1, 6, t, 0)],
+                                    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    messages = as_messages(records)
+    assert messages.columns == MESSAGE_COLUMNS
+    assert [tuple(r) for r in messages.collect()] == [("t", 0, 5, t, "k", "é 1"), ("t", 1, 6, t, None, None)]
+
+
 def test_a_message_needs_a_topic(spark, small_dir, scratch):
     from pyspark.errors import StreamingQueryException
     with pytest.raises(StreamingQueryException):

@@ -54,6 +54,17 @@ def test_word_count_text_output_in_order(spark, small_dir):
     assert positions == list(range(1, len(positions) + 1))
 
 
+def test_words_of_text_files_are_written_most_frequent_first(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("a.txt", "b a b\n\n c\n"), ("b.txt", "a b é")):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    tx.count_words_in_files(spark, f"{scratch}/in", f"{scratch}/out")
+    parts = sorted(f for f in os.listdir(f"{scratch}/out") if f.startswith("part-"))
+    lines = "".join(open(f"{scratch}/out/{f}", encoding="utf-8").read() for f in parts).splitlines()
+    assert lines == ["(b,3)", "(,2)", "(a,2)", "(c,1)", "(é,1)"]
+
+
 def test_approx_vocabulary_within_five_percent(spark, mid_dir):
     est = tx.run_approx_vocabulary_size(spark, mid_dir).first()[0]
     exact = duck(mid_dir).execute(text_sql.VOCABULARY_SIZE_SQL).fetchall()[0][0]
