@@ -16,15 +16,10 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.llm.url_terms import soft_terms, strict_terms
 from kestrel.sources.files import read_table
 
-#: Terms that block a URL on their own.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "viagra", "cialis", "warez", "jackpot")
-#: Terms that block a URL only together with other soft terms.
-SOFT_TERMS = ("adult", "x", "nude", "sexy", "dating", "singles", "cheap", "discount", "pills", "pharmacy", "meds",
-              "casino", "poker", "bet", "bets", "betting", "gambling", "slots", "lotto", "win", "winner", "prize", "bonus", "free",
-              "loan", "loans", "payday", "ads", "adserver", "banner", "click", "popup", "track", "tracker", "tracking",
-              "spam", "farm", "crack", "cracked", "keygen", "serial", "torrent")
+#: So many distinct soft terms block a URL.
 SOFT_HITS = 2
 #: Verdicts by host and path; a rule holds for subdomains, and the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -50,8 +45,10 @@ class UrlJudge:
             host, slash, path = rule.partition("/")
             self.by_host.setdefault(host, []).append((slash + path, rule, verdict))
         self.terms = ahocorasick.Automaton()
-        for term in {*strict, *soft}:
-            self.terms.add_word(term, (term, term in strict))
+        for entries, is_strict in ((soft, False), (strict, True)):
+            for forms in entries:
+                for form in forms.split():
+                    self.terms.add_word(form, (len(form), forms, is_strict))
         self.terms.make_automaton()
 
     def rule(self, host: str, path: str) -> tuple[str | None, str | None]:
@@ -64,10 +61,10 @@ class UrlJudge:
     def hits(self, text: str) -> tuple[int, int]:
         """How many distinct strict and soft terms stand alone in the text."""
         found = set()
-        for end, (term, strict) in self.terms.iter(text):
-            start = end - len(term)
+        for end, (length, forms, strict) in self.terms.iter(text):
+            start = end - length
             if not (start >= 0 and text[start].isalnum()) and not text[end + 1:end + 2].isalnum():
-                found.add((term, strict))
+                found.add((forms, strict))
         strict_hits = sum(strict for _, strict in found)
         return strict_hits, len(found) - strict_hits
 
@@ -80,14 +77,20 @@ class UrlJudge:
         return host, path, rule, verdict or ("block" if strict or soft >= self.soft_hits else "allow"), strict, soft
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_hits: int = SOFT_HITS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, strict: Sequence[str] | None = None,
+               soft: Sequence[str] | None = None, soft_hits: int = SOFT_HITS) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, strict_hits, soft_hits.
 
+    ``strict`` and ``soft`` replace the package's vocabulary; an entry may hold
+    several forms of a term, separated by spaces, which count once.
+
     A null URL is allowed.  One without ``://`` has an empty host and path, so
     that only the vocabulary judges it.  Terms may be percent-encoded.
     ``rule`` is null where the vocabulary decided.  Other columns are ignored.
     """
+    strict = strict_terms() if strict is None else strict
+    soft = soft_terms() if soft is None else soft
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = UrlJudge(rules, strict, soft, soft_hits)
         names = ["page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits"]
