@@ -36,6 +36,8 @@ COUNT_BITS = 18
 WANTED_BITS = 18
 #: Texts of one hub that are compared with each other in one task at a time.
 BLOCK_ROWS = 1024
+#: Texts whose shingles a task holds at a time.
+SLICE_ROWS = 512
 #: A candidate found through an inverted list costs as much as this many shuffled keys:
 #: both sets must be fetched and intersected.
 CANDIDATE_COST = 100
@@ -73,7 +75,9 @@ def _choices(n: int, k: int) -> np.ndarray:
 def _ids_and_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Iterator[np.ndarray]]]:
     hasher = WordHasher()
     for batch in batches:
-        yield batch.column(0), shingle_sets(batch.column(1), hasher)
+        for at in range(0, len(batch), SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            yield part.column(0), shingle_sets(part.column(1), hasher)
 
 
 def _bins(s: np.ndarray) -> bytes:
@@ -160,9 +164,12 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sets(wanted: np.ndarray):
     """The shingle sets of texts whose id's cell is marked in ``wanted``."""
+    def marked(ids: np.ndarray) -> np.ndarray:
+        cells = ids % (64 * len(wanted))
+        return (wanted[cells >> 6] >> (cells & 63) & 1).astype(bool)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = (wanted[:, None] >> np.arange(64) & 1).astype(bool).ravel()
-        chosen = (b.filter(pa.array(marked[b.column(0).to_numpy() % len(marked)])) for b in batches)
+        chosen = (b.filter(pa.array(marked(b.column(0).to_numpy()))) for b in batches)
         for ids, sets in _ids_and_texts(chosen):
             yield pa.RecordBatch.from_arrays([ids, _lists([s.view(np.int64) for s in sets])], names=["doc_id", "shingles"])
 

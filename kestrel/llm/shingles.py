@@ -16,6 +16,8 @@ import pyarrow as pa
 WIDTH = 5
 #: Bytes of text hashed at once; a longer text is hashed alone.
 CHUNK_BYTES = 1 << 20
+#: The same for sets of shingles, whose tables then fit the processor's cache.
+SET_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,21 +75,21 @@ class WordHasher:
         return hashes, np.searchsorted(starts, offsets)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of runs of whole texts of about `CHUNK_BYTES`; null counts as empty."""
+def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of runs of whole texts of about ``size`` bytes; null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         at = to
 
 
 def shingle_sets(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in row order."""
-    for _, data, offsets in text_chunks(texts):
+    for _, data, offsets in text_chunks(texts, SET_BYTES):
         if not len(data):
             yield from (np.empty(0, dtype=np.uint64) for _ in offsets[1:])
             continue

@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.llm.embedding_dedup import near_duplicate_vectors
 from kestrel.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from kestrel.llm.ngram_join import drop_near_duplicates, near_duplicate_classes
+from kestrel.llm.ngram_join import WANTED_BITS, _sets, drop_near_duplicates, near_duplicate_classes
 
 SCHEMA = "doc_id long, text string, kept string, component_id string"  # two extra columns with clashing names
 
@@ -93,3 +95,22 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates(docs).count() == near_duplicate_classes(docs).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_sets_of_wanted_texts_need_little_memory():
+    ids = [-5, 0, 63, 64, (64 << WANTED_BITS) - 1]
+    wanted = np.zeros(1 << WANTED_BITS, dtype=np.int64)
+    for i in (0, 63, (64 << WANTED_BITS) - 5):  # the last is the cell of id -5
+        wanted[i >> 6] |= np.int64(-1 << 63 if i & 63 == 63 else 1 << (i & 63))
+    texts = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(["one two"] * len(ids))], names=["doc_id", "text"])
+    tracemalloc.start()
+    found = [i for batch in _sets(wanted)(iter([texts])) for i in batch.column(0).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [-5, 0, 63] and peak < 8 << 20
+
+
+def test_sets_come_in_slices_that_hold_few_texts():
+    texts = pa.RecordBatch.from_arrays([pa.array(range(5000)), pa.array([f"text {i}" for i in range(5000)])], names=["doc_id", "text"])
+    batches = list(_sets(np.full(1 << WANTED_BITS, -1))(iter([texts])))
+    assert [i for b in batches for i in b.column(0).to_pylist()] == list(range(5000)) and max(map(len, batches)) <= 1024
