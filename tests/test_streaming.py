@@ -128,6 +128,18 @@ def test_queue_batches_are_counted_one_per_trigger(spark, scratch):
     assert len([d for d in os.listdir(f"{scratch}/out") if d.startswith("batch_id=")]) == 2
 
 
+def test_several_queues_are_counted_side_by_side(spark, scratch):
+    from kestrel.sources.files import read_folder_stream
+    numbers = spark.createDataFrame([(b, v) for b in range(6) for v in (b, -3, None)], "batch_no long, value long")
+    queues = []
+    for i in range(2):
+        numbers.where(f"batch_no % 2 = {i}").repartition("batch_no").write.partitionBy("batch_no").parquet(f"{scratch}/queue{i}")
+        queues.append(read_folder_stream(spark, f"{scratch}/queue{i}", numbers.schema, 1))
+    queries = ls.queue_histogram_streams(queues, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [finish(q).lastProgress["batchId"] for q in queries] == [2, 2]  # three batches each, one per trigger
+    assert {tuple(r) for r in ls.histograms(spark, f"{scratch}/out").collect()} == {(b, v, 1) for b in range(6) for v in (b, -3)}
+
+
 def test_totals_are_the_same_before_and_after_merging(spark, scratch):
     for batch in range(5):
         rows = spark.createDataFrame([("category", "a", 1.0 + batch), ("total", "all", 2.0)], os_.TOTALS_SCHEMA)
